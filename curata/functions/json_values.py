@@ -5,10 +5,15 @@ Spark's JSON parser stops after the first value, so the text is parsed as the fi
 element of an array with a sentinel second element: ``[<payload>\\n,0]``.  Trailing text,
 a second value or a stray closing bracket then changes the element count or breaks the
 parse.  The newline keeps an unterminated string from swallowing the sentinel.
+
+Lambda bodies are evaluated without common-subexpression elimination, so values used
+more than once are bound once with :func:`let`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +21,11 @@ from pyspark.sql import functions as F
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``)."""
+    return F.transform(F.array(value), body)[0]
+
+
 def payload_text(payload: Column) -> Column:
     """Binary payload as text, null when the bytes are not valid UTF-8."""
     text = payload.cast("string")
@@ -30,15 +40,18 @@ def lenient_text(payload: Column) -> Column:
 def parse_one_value(text: Column) -> Column:
     """The single JSON value in ``text`` as a variant, or null if there is not exactly one."""
     wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("\n,0]")))
-    count = F.call_function("array_size", F.call_function("try_variant_get", wrapped, F.lit("$"), F.lit("array<variant>")))
-    return F.when(count == 2, F.call_function("variant_get", wrapped, F.lit("$[0]")))
 
+    def first_of_two(w: Column) -> Column:
+        count = F.call_function("array_size", F.call_function("try_variant_get", w, F.lit("$"), F.lit("array<variant>")))
+        return F.when(count == 2, F.call_function("variant_get", w, F.lit("$[0]")))
 
-def json_kind(value: Column) -> Column:
-    """JSON kind of a variant: object, array, string, number, boolean or null."""
-    t = F.call_function("schema_of_variant", value)
+    return let(wrapped, first_of_two)
+
+
+def kind_of_type(t: Column) -> Column:
+    """JSON kind from a variant type name (as given by ``schema_of_variant``)."""
     return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
+        F.when(t.isNull(), F.lit(None).cast("string"))
         .when(t.startswith("OBJECT"), "object")
         .when(t.startswith("ARRAY"), "array")
         .when(t == "STRING", "string")
@@ -49,6 +62,11 @@ def json_kind(value: Column) -> Column:
     )
 
 
+def json_kind(value: Column) -> Column:
+    """JSON kind of a variant: object, array, string, number, boolean or null."""
+    return let(F.call_function("schema_of_variant", value), kind_of_type)
+
+
 def field(value: Column, name: str) -> Column:
     """Top-level member ``name`` of a variant object; SQL null when absent."""
     return F.call_function("try_variant_get", value, F.lit(f"$.{name}"), F.lit("variant"))
@@ -56,27 +74,48 @@ def field(value: Column, name: str) -> Column:
 
 def as_string(value: Column) -> Column:
     """The string of a JSON string variant, null for any other kind."""
-    return F.when(
-        F.call_function("schema_of_variant", value) == "STRING",
-        F.call_function("try_variant_get", value, F.lit("$"), F.lit("string")),
+    return let(
+        value,
+        lambda v: F.when(
+            F.call_function("schema_of_variant", v) == "STRING",
+            F.call_function("try_variant_get", v, F.lit("$"), F.lit("string")),
+        ),
     )
 
 
-def integral_value(value: Column) -> tuple[Column, Column, Column]:
-    """Integer reading of a variant, as a record contract accepts integers.
+def inspect_value(value: Column) -> Column:
+    """One pass over a variant: ``struct(kind, str, num, big)``.
+
+    ``str`` is set for JSON strings; ``num`` (double) and ``big`` (64-bit, null when it
+    does not fit) are set for numbers and for strings holding a base-10 integer.
+    """
+
+    def body(v: Column) -> Column:
+        def with_type(t: Column) -> Column:
+            kind = kind_of_type(t)
+            s = F.when(t == "STRING", F.call_function("try_variant_get", v, F.lit("$"), F.lit("string")))
+            is_num = t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
+            num = F.when(is_num, F.call_function("try_variant_get", v, F.lit("$"), F.lit("double")))
+            big = F.when(is_num, F.call_function("try_variant_get", v, F.lit("$"), F.lit("bigint")))
+            return F.struct(kind.alias("kind"), s.alias("str"), num.alias("num"), big.alias("big"))
+
+        return let(F.call_function("schema_of_variant", v), with_type)
+
+    return let(value, body)
+
 
-    Accepted: a JSON integer, a JSON number with no fraction (``2026.0``) and a string
-    holding a base-10 integer (``"2026"``).  Returns ``(is_integer, as_double, as_bigint)``;
-    ``as_bigint`` is null when the value does not fit in 64 bits.
+def integral_reading(info: Column) -> Column:
+    """Integer reading of an :func:`inspect_value` struct: ``struct(is_int, num, big)``.
+
+    Accepted as integers: a JSON integer, a JSON number with no fraction (``2026.0``) and
+    a string holding a base-10 integer (``"2026"``).
     """
-    kind = json_kind(value)
-    s = as_string(value)
-    s_ok = s.rlike(r"^[+-]?[0-9]+$")
-    num = F.call_function("try_variant_get", value, F.lit("$"), F.lit("double"))
-    num_ok = (kind == "number") & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf"))) & (num == F.floor(num))
-    is_int = F.coalesce((kind == "number") & num_ok, F.lit(False)) | F.coalesce((kind == "string") & s_ok, F.lit(False))
-    as_double = F.when(kind == "number", num).when(s_ok, s.cast("double"))
-    as_bigint = F.when(
-        kind == "number", F.call_function("try_variant_get", value, F.lit("$"), F.lit("bigint"))
-    ).when(s_ok, s.try_cast("bigint"))
-    return is_int, as_double, as_bigint
+    s_ok = F.coalesce(info["str"].rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+    num = info["num"]
+    num_ok = F.coalesce(
+        ~F.isnan(num) & (F.abs(num) != F.lit(float("inf"))) & (num == F.floor(num)), F.lit(False)
+    )
+    is_int = num_ok | s_ok
+    as_double = F.when(num_ok, num).when(s_ok, info["str"].cast("double"))
+    as_bigint = F.when(num_ok, info["big"]).when(s_ok, info["str"].try_cast("bigint"))
+    return F.struct(is_int.alias("is_int"), as_double.alias("num"), as_bigint.alias("big"))

@@ -78,72 +78,97 @@ def decode(df: DataFrame, payload: str = "payload") -> DataFrame:
 
 
 def _field_struct(rule: FieldRule, v: Column) -> Column:
-    """Per-field analysis: the error code, and the decoded string or integer value."""
-    missing = v.isNull()
-    if rule.kind == "string":
-        s = J.as_string(v)
-        n = code_points(s)
-        bad_type = s.isNull()
-        if rule.min_length is not None:
-            bad_rule = n < rule.min_length
-        elif rule.allowed is not None:
-            bad_rule = ~s.isin(*rule.allowed)
+    """Per-field analysis of member value ``v``: the error code and the decoded value."""
+
+    def body(info: Column) -> Column:
+        missing = info.isNull()
+        if rule.kind == "string":
+            s = info["str"]
+            n = code_points(s)
+            bad_type = s.isNull()
+            if rule.min_length is not None:
+                bad_rule = n < rule.min_length
+            elif rule.allowed is not None:
+                bad_rule = ~s.isin(*rule.allowed)
+            else:
+                bad_rule = F.lit(False)
+            num = F.lit(None).cast("double")
+            big = F.lit(None).cast("bigint")
         else:
+            reading = J.integral_reading(info)
+            num, big = reading["num"], reading["big"]
+            bad_type = ~reading["is_int"]
             bad_rule = F.lit(False)
-        num = F.lit(None).cast("double")
-        big = F.lit(None).cast("bigint")
-    else:
-        is_int, num, big = J.integral_value(v)
-        bad_type = ~is_int
-        conds = []
-        if rule.minimum is not None:
-            conds.append(num < rule.minimum)
-        if rule.maximum is not None:
-            conds.append(num > rule.maximum)
-        bad_rule = F.lit(False)
-        for c in conds:
-            bad_rule = bad_rule | c
-        s = F.lit(None).cast("string")
-        n = F.lit(None).cast("int")
-    code = (
-        F.when(missing, "missing")
-        .when(bad_type, "type")
-        .when(bad_rule, F.lit(rule.rule_code))
-    )
-    return F.struct(
-        code.alias("code"),
-        s.alias("str"),
-        n.alias("length"),
-        F.when(~missing & ~bad_type, num).alias("num"),
-        F.when(~missing & ~bad_type, big).alias("big"),
-    )
+            if rule.minimum is not None:
+                bad_rule = bad_rule | (num < rule.minimum)
+            if rule.maximum is not None:
+                bad_rule = bad_rule | (num > rule.maximum)
+            s = F.lit(None).cast("string")
+            n = F.lit(None).cast("int")
+        code = F.when(missing, "missing").when(bad_type, "type").when(bad_rule, F.lit(rule.rule_code))
+        ok = ~missing & ~bad_type
+        return F.struct(
+            code.alias("code"),
+            s.alias("str"),
+            n.cast("int").alias("length"),
+            F.when(ok, num).alias("num"),
+            F.when(ok, big).alias("big"),
+        )
+
+    return J.let(F.when(v.isNotNull(), J.inspect_value(v)), body)
 
 
 def check(df: DataFrame, contract: tuple[FieldRule, ...] = REGULATION_CONTRACT, payload: str = "payload") -> DataFrame:
     """Decode and check every message.
 
-    Adds ``_value``, ``_kind``, one ``_f_<field>`` analysis struct per contract field
-    (for object payloads), ``errors`` (array of ``field, code``) and ``valid``.
+    Adds ``_value`` (the parsed value), ``_kind``, one ``_f_<field>`` analysis struct per
+    contract field (for object payloads), ``errors`` (array of ``field, code``) and
+    ``valid``.
+
+    The whole analysis is one nested lambda over the parsed value: Catalyst substitutes
+    a projected column into every filter pushed below it, so deriving ``errors`` and
+    ``valid`` from separate columns would repeat the JSON parse for each reference.
+    Inside the lambda each intermediate is bound once.
     """
-    decoded = decode(df, payload)
-    is_object = F.col("_kind") == "object"
-    fields = decoded.select(
-        "*",
-        *[F.when(is_object, J.field(F.col("_value"), r.name)).alias(f"_v_{r.name}") for r in contract],
-    )
-    analysed = fields.select(
-        *[c for c in fields.columns if not c.startswith("_v_")],
-        *[F.when(is_object, _field_struct(r, F.col(f"_v_{r.name}"))).alias(f"_f_{r.name}") for r in contract],
+    parsed = df.withColumn("_value", J.parse_one_value(J.payload_text(F.col(payload))))
+
+    def per_value(v: Column) -> Column:
+        kind = J.json_kind(v)
+        fields = F.struct(
+            kind.alias("kind"),
+            *[
+                F.when(kind == "object", _field_struct(r, J.field(v, r.name))).alias(r.name)
+                for r in contract
+            ],
+        )
+        return F.transform(F.array(fields), lambda s: _finish(s, v, contract))[0]
+
+    analysed = parsed.withColumn("_a", F.transform(F.array(F.col("_value")), per_value)[0])
+    return analysed.select(
+        *[c for c in parsed.columns],
+        F.col("_a.kind").alias("_kind"),
+        *[F.col(f"_a.{r.name}").alias(f"_f_{r.name}") for r in contract],
+        F.col("_a.errors").alias("errors"),
+        F.col("_a.valid").alias("valid"),
     )
+
+
+def _finish(s: Column, v: Column, contract: tuple[FieldRule, ...]) -> Column:
+    """Errors and validity from the per-field analysis ``s`` of value ``v``."""
     field_errors = F.array_compact(
-        F.array(*[F.when(F.col(f"_f_{r.name}.code").isNotNull(), _error(F.lit(r.name), F.col(f"_f_{r.name}.code"))) for r in contract])
+        F.array(*[F.when(s[r.name]["code"].isNotNull(), _error(F.lit(r.name), s[r.name]["code"])) for r in contract])
     )
     errors = (
-        F.when(F.col("_value").isNull(), F.array(_error(F.lit(None), F.lit("invalid_json"))))
-        .when(~is_object, F.array(_error(F.lit(None), F.lit("not_object"))))
+        F.when(v.isNull(), F.array(_error(F.lit(None), F.lit("invalid_json"))))
+        .when(s["kind"] != "object", F.array(_error(F.lit(None), F.lit("not_object"))))
         .otherwise(field_errors)
     )
-    return analysed.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
+    return F.struct(
+        s["kind"].alias("kind"),
+        *[s[r.name].alias(r.name) for r in contract],
+        errors.alias("errors"),
+        (F.size(errors) == 0).alias("valid"),
+    )
 
 
 def _error(field: Column, code: Column) -> Column:

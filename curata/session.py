@@ -50,3 +50,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def spread(df):
+    """Repartition a file scan that has fewer splits than the session has cores.
+
+    Small files are read as one split, which would run CPU-heavy decoding on a single
+    core; large inputs already have enough splits and pass through unchanged.  Use it
+    directly on a read: counting the splits of a plan with a shuffle would run it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.session import spread
+
 MESSAGE_KEY = ["topic", "partition_id", "offset_id"]
 MESSAGE_COLUMNS = ["topic", "partition_id", "offset_id", "produced_at", "msg_key", "payload"]
 
@@ -43,7 +45,7 @@ def read_topic(
         opts.setdefault("startingOffsets", "earliest")
         opts.setdefault("subscribe", location)
         return from_kafka_columns(spark.read.format("kafka").options(**opts).load())
-    return spark.read.format(fmt).options(**opts).load(location).select(*MESSAGE_COLUMNS)
+    return spread(spark.read.format(fmt).options(**opts).load(location).select(*MESSAGE_COLUMNS))
 
 
 def to_messages(df: DataFrame, value_column: str = "value") -> DataFrame:
