@@ -70,13 +70,6 @@ STATUS_NOT_ALLOWED_MESSAGE = "status must be active or inactive"
 POSITION = ["topic", "partition_id", "offset_id"]
 
 
-def decode(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``_value`` (the payload's single JSON value as a variant, null if unreadable)
-    and ``_kind`` (its JSON kind)."""
-    value = J.parse_one_value(J.payload_text(F.col(payload)))
-    return df.withColumn("_value", value).withColumn("_kind", J.json_kind(F.col("_value")))
-
-
 def _field_struct(rule: FieldRule, v: Column) -> Column:
     """Per-field analysis of member value ``v``: the error code and the decoded value."""
 
@@ -118,19 +111,21 @@ def _field_struct(rule: FieldRule, v: Column) -> Column:
     return J.let(F.when(v.isNotNull(), J.inspect_value(v)), body)
 
 
-def check(df: DataFrame, contract: tuple[FieldRule, ...] = REGULATION_CONTRACT, payload: str = "payload") -> DataFrame:
-    """Decode and check every message.
+def check(df: DataFrame, contract: tuple[FieldRule, ...] = REGULATION_CONTRACT, payload: str = "payload", key: str = "regulation_id") -> DataFrame:
+    """Decode and check every message; adds one struct column ``_a``.
 
-    Adds ``_value`` (the parsed value), ``_kind``, one ``_f_<field>`` analysis struct per
-    contract field (for object payloads), ``errors`` (array of ``field, code``) and
-    ``valid``.
+    ``_a`` holds the JSON ``kind``, the top-level business ``key`` (when a JSON string),
+    one analysis struct per contract field, ``errors`` (array of ``field, code``) and
+    ``valid``, plus arrays that are empty unless they apply: ``record`` (the typed
+    record of a valid message), ``short`` (``field, length`` of too-short strings),
+    ``out_of_range`` (the integer of an out-of-range field) and ``not_allowed`` (a
+    string outside its allowed set).
 
-    The whole analysis is one nested lambda over the parsed value: Catalyst substitutes
-    a projected column into every filter pushed below it, so deriving ``errors`` and
-    ``valid`` from separate columns would repeat the JSON parse for each reference.
-    Inside the lambda each intermediate is bound once.
+    The analysis is one nested lambda over the parsed value, and consumers read it with
+    ``explode``/``inline`` rather than filters: Catalyst copies a projected expression
+    into every filter pushed below it, which would repeat the JSON parse per reference.
     """
-    parsed = df.withColumn("_value", J.parse_one_value(J.payload_text(F.col(payload))))
+    value = J.parse_one_value(J.payload_text(F.col(payload)))
 
     def per_value(v: Column) -> Column:
         kind = J.json_kind(v)
@@ -140,21 +135,15 @@ def check(df: DataFrame, contract: tuple[FieldRule, ...] = REGULATION_CONTRACT,
                 F.when(kind == "object", _field_struct(r, J.field(v, r.name))).alias(r.name)
                 for r in contract
             ],
+            F.when(kind == "object", J.as_string(J.field(v, key))).alias("_key"),
         )
         return F.transform(F.array(fields), lambda s: _finish(s, v, contract))[0]
 
-    analysed = parsed.withColumn("_a", F.transform(F.array(F.col("_value")), per_value)[0])
-    return analysed.select(
-        *[c for c in parsed.columns],
-        F.col("_a.kind").alias("_kind"),
-        *[F.col(f"_a.{r.name}").alias(f"_f_{r.name}") for r in contract],
-        F.col("_a.errors").alias("errors"),
-        F.col("_a.valid").alias("valid"),
-    )
+    return df.withColumn("_a", J.let(value, per_value))
 
 
 def _finish(s: Column, v: Column, contract: tuple[FieldRule, ...]) -> Column:
-    """Errors and validity from the per-field analysis ``s`` of value ``v``."""
+    """Errors, validity and the per-view arrays from the per-field analysis ``s``."""
     field_errors = F.array_compact(
         F.array(*[F.when(s[r.name]["code"].isNotNull(), _error(F.lit(r.name), s[r.name]["code"])) for r in contract])
     )
@@ -163,11 +152,51 @@ def _finish(s: Column, v: Column, contract: tuple[FieldRule, ...]) -> Column:
         .when(s["kind"] != "object", F.array(_error(F.lit(None), F.lit("not_object"))))
         .otherwise(field_errors)
     )
+    valid = F.size(errors) == 0
+    typed = []
+    for r in contract:
+        if r.kind == "string":
+            typed.append(s[r.name]["str"].alias(r.name))
+        else:
+            typed.append(s[r.name]["num"].cast("int").alias(r.name))
+    empty_short = F.array().cast("array<struct<field:string,length:int>>")
+    short = F.array_compact(
+        F.array(
+            *[
+                F.when(s[r.name]["code"] == "min_length", F.struct(F.lit(r.name).alias("field"), s[r.name]["length"].alias("length")))
+                for r in contract
+                if r.min_length is not None
+            ],
+            F.lit(None).cast("struct<field:string,length:int>"),
+        )
+    )
+    ranged = [r for r in contract if r.rule_code == "range"]
+    allowed = [r for r in contract if r.rule_code == "allowed_values"]
+    out_of_range = F.array_compact(
+        F.array(
+            *[
+                F.when(s[r.name]["code"] == "range", F.struct(s[r.name]["big"].alias("value"), F.lit(True).alias("hit")))
+                for r in ranged
+            ],
+            F.lit(None).cast("struct<value:bigint,hit:boolean>"),
+        )
+    )
+    not_allowed = F.array_compact(
+        F.array(
+            *[F.when(s[r.name]["code"] == "allowed_values", F.struct(s[r.name]["str"].alias("value"))) for r in allowed],
+            F.lit(None).cast("struct<value:string>"),
+        )
+    )
     return F.struct(
         s["kind"].alias("kind"),
+        s["_key"].alias("key"),
         *[s[r.name].alias(r.name) for r in contract],
         errors.alias("errors"),
-        (F.size(errors) == 0).alias("valid"),
+        valid.alias("valid"),
+        F.when(valid, F.array(F.struct(*typed))).alias("record"),
+        F.coalesce(short, empty_short).alias("short"),
+        out_of_range.alias("out_of_range"),
+        not_allowed.alias("not_allowed"),
     )
 
 
@@ -183,44 +212,31 @@ def rejection_reason(errors: Column) -> Column:
     )
 
 
-def typed_record(contract: tuple[FieldRule, ...] = REGULATION_CONTRACT) -> list[Column]:
-    """The contract's fields as typed columns of a checked message."""
-    cols = []
-    for r in contract:
-        if r.kind == "string":
-            cols.append(F.col(f"_f_{r.name}.str").alias(r.name))
-        else:
-            cols.append(F.col(f"_f_{r.name}.num").cast("int").alias(r.name))
-    return cols
-
-
-def route_valid(checked: DataFrame, contract: tuple[FieldRule, ...] = REGULATION_CONTRACT, keep: tuple[str, ...] = ()) -> DataFrame:
+def route_valid(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages that pass the whole contract, as typed records with their position."""
-    return (
-        checked.filter(F.col("valid"))
-        .select("partition_id", "offset_id", *typed_record(contract), *keep)
-        .distinct()
-    )
+    rows = checked.select("partition_id", "offset_id", *keep, F.inline_outer(F.col("_a.record")))
+    return rows.filter(F.col("regulation_id").isNotNull()).distinct()
 
 
 def route_dead_letters(checked: DataFrame) -> DataFrame:
     """Every message that fails the contract, with its original text, reason and position."""
+    reason = F.when(~F.col("_a.valid"), F.array(F.struct(rejection_reason(F.col("_a.errors")).alias("rejection_reason"))))
     return (
-        checked.filter(~F.col("valid"))
-        .select(
+        checked.select(
             F.col("topic").alias("source_topic"),
             F.col("partition_id").alias("source_partition"),
             F.col("offset_id").alias("source_offset"),
             J.lenient_text(F.col("payload")).alias("original_event"),
-            rejection_reason(F.col("errors")).alias("rejection_reason"),
+            F.inline_outer(reason),
         )
+        .filter(F.col("rejection_reason").isNotNull())
         .distinct()
     )
 
 
 def message_flags(checked: DataFrame) -> DataFrame:
     """One narrow row per distinct message: its position and whether it is valid."""
-    return checked.select(*POSITION, "valid").distinct()
+    return checked.select(*POSITION, F.col("_a.valid").alias("valid")).distinct()
 
 
 def route_counts(checked: DataFrame) -> DataFrame:
@@ -236,95 +252,65 @@ def route_counts(checked: DataFrame) -> DataFrame:
 def contract_errors(checked: DataFrame) -> DataFrame:
     """One row per message and failing field (field null for message-level errors)."""
     return (
-        checked.filter(~F.col("valid"))
-        .select("topic", "partition_id", "offset_id", F.explode("errors").alias("e"))
-        .select("topic", "partition_id", "offset_id", F.col("e.field").alias("field"), F.col("e.code").alias("code"))
+        checked.select("topic", "partition_id", "offset_id", F.inline_outer(F.col("_a.errors")))
+        .filter(F.col("code").isNotNull())
         .distinct()
         .drop("topic")
     )
 
 
-def _per_field(checked: DataFrame, contract: tuple[FieldRule, ...]) -> DataFrame:
-    """Object messages exploded to one row per contract field with its analysis."""
-    entries = F.array(*[F.struct(F.lit(r.name).alias("field"), F.col(f"_f_{r.name}").alias("a")) for r in contract])
-    return checked.filter(F.col("_kind") == "object").select(
-        "topic", "partition_id", "offset_id", F.inline(entries)
-    )
-
-
-def contract_types(checked: DataFrame, contract: tuple[FieldRule, ...] = REGULATION_CONTRACT) -> DataFrame:
+def contract_types(checked: DataFrame) -> DataFrame:
     """Fields that are absent ('missing') or of the wrong JSON type ('type') in object messages."""
-    return (
-        _per_field(checked, contract)
-        .filter(F.col("a.code").isin("missing", "type"))
-        .select("topic", "partition_id", "offset_id", "field", F.col("a.code").alias("code"))
-        .distinct()
-        .drop("topic")
-    )
+    wrong = F.filter(F.col("_a.errors"), lambda e: e["code"].isin("missing", "type"))
+    rows = checked.select("topic", "partition_id", "offset_id", F.inline_outer(wrong))
+    return rows.filter(F.col("code").isNotNull()).distinct().drop("topic")
 
 
-def contract_min_length(checked: DataFrame, contract: tuple[FieldRule, ...] = REGULATION_CONTRACT) -> DataFrame:
+def contract_min_length(checked: DataFrame) -> DataFrame:
     """String fields shorter than their minimum length, with the length in code points."""
-    minimums = {r.name: r.min_length for r in contract if r.min_length is not None}
-    lim = F.create_map(*[x for k, v in minimums.items() for x in (F.lit(k), F.lit(v))])
-    return (
-        _per_field(checked, contract)
-        .filter(F.col("field").isin(*minimums) & (F.col("a.length") < lim[F.col("field")]))
-        .select("topic", "partition_id", "offset_id", "field", F.col("a.length").alias("length"))
-        .distinct()
-        .drop("topic")
-    )
+    rows = checked.select("topic", "partition_id", "offset_id", F.inline_outer(F.col("_a.short")))
+    return rows.filter(F.col("field").isNotNull()).distinct().drop("topic")
 
 
-def contract_range(checked: DataFrame, rule: FieldRule = REGULATION_CONTRACT[4]) -> DataFrame:
+def contract_range(checked: DataFrame, field_name: str = "effective_year") -> DataFrame:
     """Messages whose integer field lies outside its bounds, with the value (null beyond 64 bits)."""
-    a = F.col(f"_f_{rule.name}")
-    out = F.lit(False)
-    if rule.minimum is not None:
-        out = out | (a["num"] < rule.minimum)
-    if rule.maximum is not None:
-        out = out | (a["num"] > rule.maximum)
     return (
-        checked.filter((F.col("_kind") == "object") & a["num"].isNotNull() & out)
-        .select("topic", "partition_id", "offset_id", a["big"].alias(rule.name))
+        checked.select("topic", "partition_id", "offset_id", F.inline_outer(F.col("_a.out_of_range")))
+        .filter(F.col("hit"))
+        .select("topic", "partition_id", "offset_id", F.col("value").alias(field_name))
         .distinct()
         .drop("topic")
     )
 
 
-def contract_allowed_values(checked: DataFrame, rule: FieldRule = REGULATION_CONTRACT[5]) -> DataFrame:
+def contract_allowed_values(checked: DataFrame, field_name: str = "status") -> DataFrame:
     """Messages whose string field holds a value outside the allowed set, as given."""
-    a = F.col(f"_f_{rule.name}")
     return (
-        checked.filter((F.col("_kind") == "object") & a["str"].isNotNull() & ~a["str"].isin(*rule.allowed))
-        .select("topic", "partition_id", "offset_id", a["str"].alias(rule.name))
+        checked.select("topic", "partition_id", "offset_id", F.inline_outer(F.col("_a.not_allowed")))
+        .filter(F.col("value").isNotNull())
+        .withColumnRenamed("value", field_name)
         .distinct()
         .drop("topic")
     )
 
 
-def top_level_id(checked: DataFrame, key: str = "regulation_id") -> Column:
-    """The value's top-level key when it is an object member holding a JSON string."""
-    return F.when(F.col("_kind") == "object", J.as_string(J.field(F.col("_value"), key)))
-
-
 def decode_report(checked: DataFrame, key: str = "regulation_id") -> DataFrame:
     """Per message: 'ok' or 'invalid_json', the JSON kind, and the top-level business key."""
     return checked.select(
         "topic",
         "partition_id",
         "offset_id",
-        F.when(F.col("_value").isNotNull(), "ok").otherwise("invalid_json").alias("status"),
-        F.col("_kind").alias("json_kind"),
-        top_level_id(checked, key).alias(key),
+        F.when(F.col("_a.kind").isNotNull(), "ok").otherwise("invalid_json").alias("status"),
+        F.col("_a.kind").alias("json_kind"),
+        F.col("_a.key").alias(key),
     ).distinct().drop("topic")
 
 
-def dead_letter_summary(checked: DataFrame, key: str = "regulation_id") -> DataFrame:
+def dead_letter_summary(checked: DataFrame) -> DataFrame:
     """Per (field, code): messages with that error and distinct keys among them."""
     per_message = (
-        checked.filter(~F.col("valid"))
-        .select("topic", "partition_id", "offset_id", top_level_id(checked, key).alias("k"), F.explode("errors").alias("e"))
+        checked.select("topic", "partition_id", "offset_id", F.col("_a.key").alias("k"), F.explode_outer(F.col("_a.errors")).alias("e"))
+        .filter(F.col("e").isNotNull())
         .select("topic", "partition_id", "offset_id", "k", F.col("e.field").alias("field"), F.col("e.code").alias("code"))
         .distinct()
     )

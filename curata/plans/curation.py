@@ -293,3 +293,95 @@ def silver_from_messages(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Silver straight from the raw topic, written as a table."""
     silver = silver_from_versions(checked_messages(spark, tables_dir))
     return _write_version(spark, silver, out_dir or fresh_dir(spark, "silver-from-messages"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# queries above return; the tests compare each query with its statement.
+
+SILVER_ROWS_CTE = """
+silver AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY regulation_id
+            ORDER BY ingested_at DESC, text DESC, title DESC, category DESC, status DESC, effective_year DESC
+        ) AS rn
+        FROM bronze_regulations
+    ) WHERE rn = 1 AND status = 'active'
+)"""
+
+DEDUP_BY_KEY_SQL = """
+SELECT regulation_id, title, category, text, effective_year, status, ingested_at FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY regulation_id
+        ORDER BY ingested_at DESC, text DESC, title DESC, category DESC, status DESC, effective_year DESC
+    ) AS rn
+    FROM bronze_regulations
+) WHERE rn = 1
+"""
+
+SILVER_TABLE_SQL = f"""
+WITH {SILVER_ROWS_CTE}
+SELECT regulation_id, title, category, text, effective_year, status, ingested_at,
+       trim(title, ' ') AS title_clean, CAST(length(text) AS INTEGER) AS text_length
+FROM silver
+"""
+
+GOLD_CATEGORY_STATS_SQL = f"""
+WITH {SILVER_ROWS_CTE}
+SELECT category, CAST(count(*) AS BIGINT) AS regulation_count,
+       avg(length(text))::DOUBLE AS average_text_length
+FROM silver GROUP BY category
+"""
+
+MERGE_CONFLICTS_SQL = """
+WITH src AS (
+    SELECT batch_id, regulation_id, CAST(count(*) AS BIGINT) AS n_source_rows
+    FROM change_batches WHERE regulation_id IS NOT NULL
+    GROUP BY batch_id, regulation_id HAVING count(*) >= 2
+), tgt AS (
+    SELECT regulation_id, CAST(count(*) AS BIGINT) AS n_target_rows
+    FROM bronze_regulations GROUP BY regulation_id
+)
+SELECT batch_id, regulation_id, n_source_rows, n_target_rows FROM src JOIN tgt USING (regulation_id)
+"""
+
+
+def _expect_sql(table: str, column: str, unexpected: str, not_null_rule: bool = False) -> str:
+    base = "count(*)" if not_null_rule else f"count({column})"
+    unexpected_count = f"count(*) - count({column})" if not_null_rule else f"count_if({column} IS NOT NULL AND ({unexpected}))"
+    return f"""
+SELECT CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) - count({column}) AS BIGINT) AS missing_count,
+       CAST({unexpected_count} AS BIGINT) AS unexpected_count,
+       CASE WHEN {base} > 0 THEN 100.0 * ({unexpected_count}) / ({base}) END::DOUBLE AS unexpected_percent,
+       ({unexpected_count}) = 0 AS success
+FROM {table}
+"""
+
+
+EXPECT_NOT_NULL_SQL = _expect_sql("change_batches", "regulation_id", "", not_null_rule=True)
+EXPECT_IN_SET_SQL = _expect_sql("bronze_regulations", "status", "status NOT IN ('active')")
+EXPECT_BETWEEN_SQL = _expect_sql("bronze_regulations", "effective_year", "effective_year < 2020 OR effective_year > 2035")
+EXPECT_LENGTH_BETWEEN_SQL = _expect_sql("bronze_regulations", "text", "length(text) < 20")
+EXPECT_UNIQUE_SQL = """
+WITH g AS (SELECT regulation_id, count(*) AS c FROM bronze_regulations GROUP BY regulation_id),
+s AS (
+    SELECT sum(c) AS n, coalesce(sum(c) FILTER (WHERE regulation_id IS NULL), 0) AS m,
+           coalesce(sum(c) FILTER (WHERE regulation_id IS NOT NULL AND c >= 2), 0) AS u
+    FROM g
+)
+SELECT CAST(coalesce(n, 0) AS BIGINT) AS element_count, CAST(m AS BIGINT) AS missing_count,
+       CAST(u AS BIGINT) AS unexpected_count,
+       CASE WHEN coalesce(n, 0) - m > 0 THEN 100.0 * u / (n - m) END::DOUBLE AS unexpected_percent,
+       u = 0 AS success
+FROM s
+"""
+
+QUALITY_RULE_RESULTS_SQL = f"""
+SELECT 1 AS rule_no, 'expect_not_null' AS rule, 'regulation_id' AS column_name, *
+FROM ({_expect_sql("bronze_regulations", "regulation_id", "", not_null_rule=True)})
+UNION ALL SELECT 2, 'expect_unique', 'regulation_id', * FROM ({EXPECT_UNIQUE_SQL})
+UNION ALL SELECT 3, 'expect_in_set', 'status', * FROM ({EXPECT_IN_SET_SQL})
+UNION ALL SELECT 4, 'expect_between', 'effective_year', * FROM ({EXPECT_BETWEEN_SQL})
+UNION ALL SELECT 5, 'expect_length_between', 'text', * FROM ({EXPECT_LENGTH_BETWEEN_SQL})
+"""

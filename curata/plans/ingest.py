@@ -102,14 +102,14 @@ def latest_valid_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _routed(checked: DataFrame) -> DataFrame:
     """One row per distinct message: its side ('valid' or 'dead') and its JSON line."""
-    valid_line = F.to_json(F.struct(*C.typed_record()), {"ignoreNullFields": "false"})
+    valid_line = F.to_json(F.col("_a.record")[0], {"ignoreNullFields": "false"})
     dead_line = F.to_json(
         F.struct(
             F.col("topic").alias("source_topic"),
             F.col("partition_id").alias("source_partition"),
             F.col("offset_id").alias("source_offset"),
             J.lenient_text(F.col("payload")).alias("original_event"),
-            C.rejection_reason(F.col("errors")).alias("rejection_reason"),
+            C.rejection_reason(F.col("_a.errors")).alias("rejection_reason"),
         ),
         {"ignoreNullFields": "false"},
     )
@@ -117,8 +117,8 @@ def _routed(checked: DataFrame) -> DataFrame:
         "topic",
         "partition_id",
         "offset_id",
-        F.when(F.col("valid"), "valid").otherwise("dead").alias("side"),
-        F.when(F.col("valid"), valid_line).otherwise(dead_line).alias("value"),
+        F.when(F.col("_a.valid"), "valid").otherwise("dead").alias("side"),
+        F.when(F.col("_a.valid"), valid_line).otherwise(dead_line).alias("value"),
     ).distinct()
 
 

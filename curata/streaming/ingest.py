@@ -161,8 +161,8 @@ def stream_bounded_replay(
     rows = checked.select(
         "partition_id",
         "offset_id",
-        "valid",
-        F.when(~F.col("valid"), C.rejection_reason(F.col("errors"))).alias("rejection_reason"),
+        F.col("_a.valid").alias("valid"),
+        F.when(~F.col("_a.valid"), C.rejection_reason(F.col("_a.errors"))).alias("rejection_reason"),
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -198,10 +198,10 @@ def stream_route_counts(
     out = out_dir or fresh_dir(spark, "stream-counts")
     stream = read_topic_stream(spark, table_path(tables_dir, "raw_messages"), max_files_per_trigger=max_files_per_trigger)
     checked = C.check(stream.dropDuplicates(MESSAGE_KEY))
-    counts = checked.groupBy("partition_id").agg(
+    counts = checked.select("partition_id", F.col("_a.valid").alias("ok")).groupBy("partition_id").agg(
         F.count(F.lit(1)).alias("processed"),
-        F.count_if(F.col("valid")).alias("valid"),
-        F.count_if(~F.col("valid")).alias("dlq"),
+        F.count_if(F.col("ok")).alias("valid"),
+        F.count_if(~F.col("ok")).alias("dlq"),
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
