@@ -121,9 +121,11 @@ def check(df: DataFrame, contract: tuple[FieldRule, ...] = REGULATION_CONTRACT,
     ``out_of_range`` (the integer of an out-of-range field) and ``not_allowed`` (a
     string outside its allowed set).
 
-    The analysis is one nested lambda over the parsed value, and consumers read it with
-    ``explode``/``inline`` rather than filters: Catalyst copies a projected expression
-    into every filter pushed below it, which would repeat the JSON parse per reference.
+    The analysis is one nested lambda over the parsed value.  Consumers read it with
+    ``explode_outer``/``inline_outer`` and filter on the generated columns: Catalyst
+    copies a projected expression into every filter pushed below it (including the
+    filters it infers for plain ``explode``), which would repeat the JSON parse for
+    each reference and move it ahead of the repartition that spreads a small scan.
     """
     value = J.parse_one_value(J.payload_text(F.col(payload)))
 
