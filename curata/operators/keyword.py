@@ -129,7 +129,7 @@ def unanswerable(index: KeywordIndex, question_tokens: DataFrame, questions: Dat
 
 def attach_metadata(hits: DataFrame, chunks: DataFrame) -> DataFrame:
     """Ranked hits joined to their chunk's text, source, title and category."""
-    return hits.join(chunks.select("chunk_id", "text", "source", "title", "category"), "chunk_id")
+    return chunks.select("chunk_id", "text", "source", "title", "category").join(_small(hits), "chunk_id")
 
 
 def citation(c_source: Column, c_title: Column, c_text: Column) -> Column:

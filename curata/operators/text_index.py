@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curata.functions.text import sentences, tokens
+from curata.session import materialize
 
 # Okapi BM25 defaults: term-frequency saturation, length normalisation, IDF floor factor.
 K1 = 1.5
@@ -151,8 +152,8 @@ def build_keyword_index(chunks: DataFrame) -> KeywordIndex:
     Postings and chunk tokens are checkpointed so that later question batches and the
     statistics reuse them instead of re-tokenizing the corpus.
     """
-    chunk_tokens = tokenize(chunks, "chunk_id").checkpoint()
-    post = postings(chunk_tokens).checkpoint()
+    chunk_tokens = materialize(tokenize(chunks, "chunk_id"), "chunk_tokens")
+    post = materialize(postings(chunk_tokens), "post")
     dfs = document_frequencies(post)
     stats = corpus_stats(chunk_tokens, dfs)
     return KeywordIndex(chunks, chunk_tokens, post, term_table(dfs, stats), stats)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curata.operators import fusion, keyword, text_index, vectors
 from curata.plans.curation import silver_rows
-from curata.session import configure, fresh_dir, spread, table_path
+from curata.session import configure, fresh_dir, spread, table_path, materialize
 from curata.sources.tables import overwrite_table, scan_table, write_json
 
 DEFAULT_EMBEDDER = vectors.HashingEmbedder()
@@ -57,12 +57,12 @@ def tokenize_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_index(spark: SparkSession, tables_dir: str) -> text_index.KeywordIndex:
     """The keyword index over the active corpus (chunks checkpointed once)."""
-    return text_index.build_keyword_index(chunks_of(spark, tables_dir).checkpoint())
+    return text_index.build_keyword_index(materialize(chunks_of(spark, tables_dir), "chunks"))
 
 
 def corpus_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chunk count, mean chunk length, vocabulary size and the IDF floor, in one row."""
-    c = corpus(spark, tables_dir).checkpoint()
+    c = materialize(corpus(spark, tables_dir), "c")
     index = text_index.build_keyword_index(text_index.chunk_sentences(c))
     return text_index.stats_frame(spark, index.stats, c.count())
 
@@ -140,14 +140,14 @@ def _vector_hits(qs: DataFrame, chunk_vecs: DataFrame, embedder, k: int) -> Data
 
 def vector_search(spark: SparkSession, tables_dir: str, k: int = 5, embedder=DEFAULT_EMBEDDER) -> DataFrame:
     """The ``k`` chunks nearest to each question in the embedding space."""
-    chunk_vecs = vectors.chunk_vectors(chunks_of(spark, tables_dir), embedder).checkpoint()
+    chunk_vecs = materialize(vectors.chunk_vectors(chunks_of(spark, tables_dir), embedder), "chunk_vecs")
     return _vector_hits(questions(spark, tables_dir), chunk_vecs, embedder, k)
 
 
 def rrf_fuse(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Token-cosine and BM25 lists fused by reciprocal rank fusion, per question."""
     index = keyword_index(spark, tables_dir)
-    qt = question_tokens(spark, tables_dir).checkpoint()
+    qt = materialize(question_tokens(spark, tables_dir), "qt")
     return fusion.rrf_fuse(keyword.token_cosine_topk(index, qt, k), keyword.keyword_topk(index, qt, k))
 
 
@@ -171,12 +171,12 @@ def run_search(
     keep: int = 3,
 ) -> SearchRun:
     """Hybrid search: vector and keyword top-``k`` fused, reranked, top ``keep`` cited."""
-    chunks = text_index.chunk_sentences(corpus_rows).checkpoint()
+    chunks = materialize(text_index.chunk_sentences(corpus_rows), "chunks")
     index = text_index.build_keyword_index(chunks)
-    qs = question_rows.select("query_id", "question").checkpoint()
+    qs = materialize(question_rows.select("query_id", "question"), "qs")
     qt = text_index.tokenize(qs, "query_id", "question")
-    chunk_vecs = vectors.chunk_vectors(chunks, embedder).checkpoint()
-    fused = fusion.rrf_fuse(_vector_hits(qs, chunk_vecs, embedder, k), keyword.keyword_topk(index, qt, k)).checkpoint()
+    chunk_vecs = materialize(vectors.chunk_vectors(chunks, embedder), "chunk_vecs")
+    fused = materialize(fusion.rrf_fuse(_vector_hits(qs, chunk_vecs, embedder, k), keyword.keyword_topk(index, qt, k)), "fused")
     reranked = fusion.rerank_topk(fused, qs, chunks, scorer, keep)
     steps = [
         "sentence chunking",
@@ -200,7 +200,7 @@ def grounded_answers(spark: SparkSession, tables_dir: str, embedder=DEFAULT_EMBE
     """Answers from the first three fused candidates, with ordered citations."""
     index = keyword_index(spark, tables_dir)
     qs = questions(spark, tables_dir)
-    qt = text_index.tokenize(qs, "query_id", "question").checkpoint()
+    qt = materialize(text_index.tokenize(qs, "query_id", "question"), "qt")
     fused = fusion.rrf_fuse(keyword.token_cosine_topk(index, qt, 5), keyword.keyword_topk(index, qt, 5))
     ranked = fused.filter(F.col("fused_rank") <= 3).select("query_id", F.col("fused_rank").alias("rank"), "chunk_id")
     steps = ["sentence chunking", "token-count cosine search", "BM25 keyword search", "reciprocal rank fusion", "fused-rank ordering"]
@@ -234,8 +234,8 @@ def build_search_index(spark: SparkSession, tables_dir: str, embedder=DEFAULT_EM
     with ``chunk_id, source, chunk_index, n_tokens``.
     """
     out = out_dir or fresh_dir(spark, "search-index")
-    c = corpus(spark, tables_dir).checkpoint()
-    chunks = text_index.chunk_sentences(c).checkpoint()
+    c = materialize(corpus(spark, tables_dir), "c")
+    chunks = materialize(text_index.chunk_sentences(c), "chunks")
     index = text_index.build_keyword_index(chunks)
     overwrite_table(chunks, f"{out}/chunks")
     overwrite_table(vectors.chunk_vectors(chunks, embedder).select("chunk_id", "embedding"), f"{out}/vectors")

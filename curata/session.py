@@ -63,3 +63,16 @@ def spread(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table under the work root and read it back.
+
+    This cuts the lineage of an intermediate that several later steps read, computing
+    it once; unlike ``checkpoint()`` it does not run the plan a second time to save it,
+    and later reads prune columns.  Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -133,3 +133,19 @@ def test_answers_cite_in_rank_order(spark):
     reranked = run.reranked.orderBy("rank").collect()
     scores = [r.rerank_score for r in reranked]
     assert scores == sorted(scores, reverse=True)
+
+
+def test_corpus_chunks_match_python(spark, small):
+    from curata.plans import search
+
+    corpus = {r.regulation_id: r.text for r in search.corpus(spark, small).collect()}
+    got = {}
+    for r in search.chunk_sentences(spark, small).collect():
+        got.setdefault(r.source, {})[r.chunk_index] = r.text
+    assert got.keys() == corpus.keys()
+    for rid, text in corpus.items():
+        assert [got[rid][i] for i in range(len(got[rid]))] == py_sentences(text)
+    tokens = {r.chunk_id: r.tokens for r in search.tokenize_chunks(spark, small).collect()}
+    for rid, pieces in got.items():
+        for i, piece in pieces.items():
+            assert tokens[f"{rid}_chunk_{i}"] == py_tokens(piece)
