@@ -16,6 +16,7 @@ raw payloads.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -70,45 +71,109 @@ STATUS_NOT_ALLOWED_MESSAGE = "status must be active or inactive"
 POSITION = ["topic", "partition_id", "offset_id"]
 
 
-def _field_struct(rule: FieldRule, v: Column) -> Column:
-    """Per-field analysis of member value ``v``: the error code and the decoded value."""
-
-    def body(info: Column) -> Column:
-        missing = info.isNull()
-        if rule.kind == "string":
-            s = info["str"]
-            n = code_points(s)
-            bad_type = s.isNull()
-            if rule.min_length is not None:
-                bad_rule = n < rule.min_length
-            elif rule.allowed is not None:
-                bad_rule = ~s.isin(*rule.allowed)
-            else:
-                bad_rule = F.lit(False)
-            num = F.lit(None).cast("double")
-            big = F.lit(None).cast("bigint")
+def _field_columns(rule: FieldRule, value: str) -> dict[str, Column]:
+    """Stage columns for one field of the parsed value column ``value``.
+
+    ``_v_<f>`` is the member (SQL null when absent or not an object), ``_t_<f>`` its
+    variant type name, and ``_s_<f>`` / ``_n_<f>`` / ``_b_<f>`` its string, double and
+    64-bit readings where they apply.
+    """
+    f = rule.name
+    v = F.col(f"_v_{f}")
+    t = F.col(f"_t_{f}")
+    is_num = t.isin(*J._NUMBER_TYPES) | t.startswith("DECIMAL")
+    return {
+        f"_s_{f}": F.when(t == "STRING", F.call_function("try_variant_get", v, F.lit("$"), F.lit("string"))),
+        f"_n_{f}": F.when(is_num, F.call_function("try_variant_get", v, F.lit("$"), F.lit("double"))),
+        f"_b_{f}": F.when(is_num, F.call_function("try_variant_get", v, F.lit("$"), F.lit("bigint"))),
+    }
+
+
+def _field_analysis(rule: FieldRule) -> Column:
+    """Per-field struct: the error code, the decoded string or number, and the length."""
+    f = rule.name
+    info = F.struct(
+        F.col(f"_s_{f}").alias("str"), F.col(f"_n_{f}").alias("num"), F.col(f"_b_{f}").alias("big")
+    )
+    missing = F.col(f"_v_{f}").isNull()
+    if rule.kind == "string":
+        s = F.col(f"_s_{f}")
+        n = code_points(s)
+        bad_type = s.isNull()
+        if rule.min_length is not None:
+            bad_rule = n < rule.min_length
+        elif rule.allowed is not None:
+            bad_rule = ~s.isin(*rule.allowed)
         else:
-            reading = J.integral_reading(info)
-            num, big = reading["num"], reading["big"]
-            bad_type = ~reading["is_int"]
             bad_rule = F.lit(False)
-            if rule.minimum is not None:
-                bad_rule = bad_rule | (num < rule.minimum)
-            if rule.maximum is not None:
-                bad_rule = bad_rule | (num > rule.maximum)
-            s = F.lit(None).cast("string")
-            n = F.lit(None).cast("int")
-        code = F.when(missing, "missing").when(bad_type, "type").when(bad_rule, F.lit(rule.rule_code))
-        ok = ~missing & ~bad_type
-        return F.struct(
+        num = F.lit(None).cast("double")
+        big = F.lit(None).cast("bigint")
+    else:
+        reading = J.integral_reading(info)
+        num, big = reading["num"], reading["big"]
+        bad_type = ~reading["is_int"]
+        bad_rule = F.lit(False)
+        if rule.minimum is not None:
+            bad_rule = bad_rule | (num < rule.minimum)
+        if rule.maximum is not None:
+            bad_rule = bad_rule | (num > rule.maximum)
+        s = F.lit(None).cast("string")
+        n = F.lit(None).cast("int")
+    code = F.when(missing, "missing").when(bad_type, "type").when(bad_rule, F.lit(rule.rule_code))
+    ok = ~missing & ~bad_type
+    return F.when(
+        F.col("_kind") == "object",
+        F.struct(
             code.alias("code"),
             s.alias("str"),
             n.cast("int").alias("length"),
             F.when(ok, num).alias("num"),
             F.when(ok, big).alias("big"),
-        )
+        ),
+    )
 
-    return J.let(F.when(v.isNotNull(), J.inspect_value(v)), body)
+
+@functools.lru_cache(maxsize=16)
+def _check_stages(app_id: str, contract: tuple[FieldRule, ...], payload: str, key: str) -> tuple[dict[str, Column], ...]:
+    """The projections of :func:`check`, built once per application and reused.
+
+    Column objects are unresolved expressions, so one set serves every DataFrame;
+    building the large expression tree again for each query would cost seconds of
+    driver time.
+    """
+    text = J.payload_text(F.col(payload))
+    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("\n,0]")))
+    one_value = (
+        F.call_function("try_variant_get", F.col("_w"), F.lit("$[1]"), F.lit("variant")).isNotNull()
+        & F.call_function("try_variant_get", F.col("_w"), F.lit("$[2]"), F.lit("variant")).isNull()
+    )
+    is_object = F.col("_kind") == "object"
+    members = {f"_v_{r.name}": F.when(is_object, J.field(F.col("_value"), r.name)) for r in contract}
+    members["_v__key"] = F.when(is_object, J.field(F.col("_value"), key))
+    types = {f"_t_{r.name}": F.call_function("schema_of_variant", F.col(f"_v_{r.name}")) for r in contract}
+    types["_key"] = F.when(
+        F.call_function("schema_of_variant", F.col("_v__key")) == "STRING",
+        F.call_function("try_variant_get", F.col("_v__key"), F.lit("$"), F.lit("string")),
+    )
+    readings: dict[str, Column] = {}
+    for r in contract:
+        readings.update(_field_columns(r, "_value"))
+    fields = F.struct(
+        F.col("_kind").alias("kind"),
+        *[F.col(f"_f_{r.name}").alias(r.name) for r in contract],
+        F.col("_key").alias("_key"),
+    )
+    return (
+        {"_w": wrapped},
+        {"_value": F.when(one_value, F.call_function("variant_get", F.col("_w"), F.lit("$[0]")))},
+        {"_kind": J.kind_of_type(F.call_function("schema_of_variant", F.col("_value")))},
+        members,
+        types,
+        readings,
+        {f"_f_{r.name}": _field_analysis(r) for r in contract},
+        {"_s": fields},
+        {"_a": _finish(F.col("_s"), F.col("_value"), contract)},
+    )
 
 
 def check(df: DataFrame, contract: tuple[FieldRule, ...] = REGULATION_CONTRACT, payload: str = "payload", key: str = "regulation_id") -> DataFrame:
@@ -121,27 +186,17 @@ def check(df: DataFrame, contract: tuple[FieldRule, ...] = REGULATION_CONTRACT,
     ``out_of_range`` (the integer of an out-of-range field) and ``not_allowed`` (a
     string outside its allowed set).
 
-    The analysis is one nested lambda over the parsed value.  Consumers read it with
-    ``explode_outer``/``inline_outer`` and filter on the generated columns: Catalyst
-    copies a projected expression into every filter pushed below it (including the
-    filters it infers for plain ``explode``), which would repeat the JSON parse for
-    each reference and move it ahead of the repartition that spreads a small scan.
+    The analysis is a chain of plain projections, each intermediate computed once by
+    generated code.  Consumers read ``_a`` with ``explode_outer``/``inline_outer`` and
+    filter on the generated columns: Catalyst copies a projected expression into every
+    filter pushed below it (including the filters it infers for plain ``explode``),
+    which would repeat the JSON parse for each reference and move it ahead of the
+    repartition that spreads a small scan.
     """
-    value = J.parse_one_value(J.payload_text(F.col(payload)))
-
-    def per_value(v: Column) -> Column:
-        kind = J.json_kind(v)
-        fields = F.struct(
-            kind.alias("kind"),
-            *[
-                F.when(kind == "object", _field_struct(r, J.field(v, r.name))).alias(r.name)
-                for r in contract
-            ],
-            F.when(kind == "object", J.as_string(J.field(v, key))).alias("_key"),
-        )
-        return F.transform(F.array(fields), lambda s: _finish(s, v, contract))[0]
-
-    return df.withColumn("_a", J.let(value, per_value))
+    staged = df
+    for stage in _check_stages(df.sparkSession.sparkContext.applicationId, contract, payload, key):
+        staged = staged.withColumns(stage)
+    return staged.select(*df.columns, "_a")
 
 
 def _finish(s: Column, v: Column, contract: tuple[FieldRule, ...]) -> Column:
