@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from curata.functions import json_values as J
 from curata.operators import contract as C
-from curata.operators.curate import latest_per_key
 from curata.session import configure, fresh_dir, table_path
 from curata.sources import drops
 from curata.sources.messages import publish, read_topic
@@ -86,9 +85,12 @@ def latest_valid(checked: DataFrame) -> DataFrame:
     """Per key, the valid version with the greatest (producer time, partition, offset),
     and the number of valid versions of the key."""
     versions = valid_versions(checked)
-    latest = latest_per_key(versions, ["regulation_id"], ["produced_at", "partition_id", "offset_id"])
-    counts = versions.groupBy("regulation_id").agg(F.count(F.lit(1)).alias("n_versions"))
-    return latest.join(counts, "regulation_id")
+    rest = [c for c in versions.columns if c != "regulation_id"]
+    picked = versions.groupBy("regulation_id").agg(
+        F.max_by(F.struct(*rest), F.struct("produced_at", "partition_id", "offset_id")).alias("_row"),
+        F.count(F.lit(1)).alias("n_versions"),
+    )
+    return picked.select("regulation_id", *[F.col(f"_row.{c}").alias(c) for c in rest], "n_versions")
 
 
 def latest_valid_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
