@@ -31,8 +31,7 @@ def term_contributions(index: KeywordIndex, qterms: DataFrame) -> DataFrame:
     """
     avgdl = index.stats.avgdl or 1.0
     weighted = _small(qterms.join(index.terms.select("term", "idf"), "term"))
-    lengths = index.chunk_tokens.select("chunk_id", "n_tokens")
-    joined = index.postings.join(weighted, "term").join(lengths, "chunk_id")
+    joined = index.postings.join(weighted, "term")
     tf = F.col("tf").cast("double")
     norm = F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * F.col("n_tokens") / F.lit(avgdl))
     part = F.col("qtf") * F.col("idf") * tf * F.lit(K1 + 1.0) / (tf + norm)
@@ -51,6 +50,28 @@ def first_chunk_ids(chunks: DataFrame, n: int) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy("chunk_id")).alias("pool_rank"), "chunk_id")
 
 
+def zero_padding(questions: DataFrame, chunks: DataFrame, pool_size: int) -> DataFrame:
+    """``query_id, chunk_id``: each question paired with the ``pool_size`` smallest chunk ids.
+
+    The pairing joins on a pool rank (an equi-join against a bounded, broadcast pool),
+    so no question is crossed with the corpus.
+    """
+    pool = F.broadcast(first_chunk_ids(chunks, pool_size))
+    ranks = questions.select("query_id", F.explode(F.sequence(F.lit(1), F.lit(pool_size))).alias("pool_rank"))
+    return ranks.join(pool, "pool_rank").select("query_id", "chunk_id")
+
+
+def rank_topk(candidates: DataFrame, k: int, score: str = "score") -> DataFrame:
+    """``query_id, rank, chunk_id, score``: the ``k`` best candidates per question, ties by
+    chunk id; Spark limits each partition to ``k`` rows per question before the shuffle."""
+    w = Window.partitionBy("query_id").orderBy(F.col(score).desc(), F.col("chunk_id"))
+    return (
+        candidates.withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= k)
+        .select("query_id", F.col("rank").cast("int"), "chunk_id", score)
+    )
+
+
 def padded_topk(
     scored: DataFrame,
     questions: DataFrame,
@@ -59,22 +80,18 @@ def padded_topk(
     pool_size: int,
     score: str = "score",
 ) -> DataFrame:
-    """Top ``k`` chunks per question, where every unscored chunk competes with score 0.
+    """Top ``k`` chunks per question by a non-negative score, where every unscored chunk
+    competes with score 0.
 
     Unscored chunks that could enter the top ``k`` are among the ``pool_size`` smallest
-    chunk ids, so each question is padded with those at score 0 before ranking.  The
-    padding joins on a pool rank (an equi-join), and the window keeps ``k`` rows per
-    question, which Spark limits per partition before the shuffle.
+    chunk ids, so each question is padded with those at score 0 before ranking.
     """
-    pool = F.broadcast(first_chunk_ids(chunks, pool_size))
-    padding = questions.select("query_id", F.explode(F.sequence(F.lit(1), F.lit(pool_size))).alias("pool_rank")).join(
-        pool, "pool_rank"
-    )
+    padding = zero_padding(questions, chunks, pool_size).withColumn(score, F.lit(0.0))
     candidates = (
-        scored.select("query_id", "chunk_id", F.col(score).alias("_s"), F.lit(1).alias("_real"))
-        .unionByName(padding.select("query_id", "chunk_id", F.lit(0.0).alias("_s"), F.lit(0).alias("_real")))
+        scored.select("query_id", "chunk_id", score)
+        .unionByName(padding)
         .groupBy("query_id", "chunk_id")
-        .agg(F.max_by("_s", "_real").alias(score))
+        .agg(F.max(score).alias(score))
     )
     w = Window.partitionBy("query_id").orderBy(F.col(score).desc(), F.col("chunk_id"))
     return (
@@ -89,14 +106,19 @@ def keyword_topk(index: KeywordIndex, question_tokens: DataFrame, k: int = 5) ->
 
     Ties go to the smaller chunk id.  Scores are negative only when the IDF floor is;
     then the padding pool grows by the largest number of negative scores of a question.
+    Term contributions and padding are summed in one aggregation.
     """
-    scores = bm25_scores(index, question_tokens)
+    parts = term_contributions(index, question_terms(question_tokens))
     pool = k
     floor = index.stats.idf_floor
     if floor is not None and floor < 0:
+        scores = parts.groupBy("query_id", "chunk_id").agg(F.sum("part").alias("score"))
         neg = scores.filter(F.col("score") < 0).groupBy("query_id").count().agg(F.max("count")).first()[0]
         pool = k + int(neg or 0)
-    return padded_topk(scores, question_tokens.select("query_id"), index.chunks, k, pool)
+    # Padding rows add 0 to a chunk's sum, so one aggregation scores and pads.
+    padding = zero_padding(question_tokens.select("query_id"), index.chunks, pool).withColumn("part", F.lit(0.0))
+    summed = parts.unionByName(padding).groupBy("query_id", "chunk_id").agg(F.sum("part").alias("score"))
+    return rank_topk(summed, k)
 
 
 def token_cosine_topk(index: KeywordIndex, question_tokens: DataFrame, k: int = 5) -> DataFrame:

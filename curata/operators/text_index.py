@@ -1,6 +1,6 @@
 """Sentence chunks and the keyword index over them.
 
-The index is three tables: postings ``(chunk_id, term, tf)``, chunk lengths
+The index is three tables: postings ``(chunk_id, term, tf, n_tokens)``, chunk lengths
 ``(chunk_id, n_tokens)`` and terms ``(term, df, raw_idf, idf)``, plus one row of
 corpus statistics.  BM25 uses the Okapi defaults with an IDF floor::
 
@@ -59,11 +59,15 @@ def tokenize(df: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
 
 
 def postings(chunk_tokens: DataFrame) -> DataFrame:
-    """``chunk_id, term, tf``: how often each term occurs in each chunk."""
+    """``chunk_id, term, tf, n_tokens``: how often each term occurs in each chunk.
+
+    Each posting carries its chunk's length, so scoring needs no join back to chunks.
+    """
     return (
-        chunk_tokens.select("chunk_id", F.explode("tokens").alias("term"))
-        .groupBy("chunk_id", "term")
+        chunk_tokens.select("chunk_id", "n_tokens", F.explode("tokens").alias("term"))
+        .groupBy("chunk_id", "term", "n_tokens")
         .agg(F.count(F.lit(1)).cast("int").alias("tf"))
+        .select("chunk_id", "term", "tf", "n_tokens")
     )
 
 

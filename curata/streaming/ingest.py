@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from curata.operators import contract as C
 from curata.operators.curate import latest_per_key
-from curata.operators.upsert import merge_upsert
+from curata.operators.upsert import merge_into_table, merge_upsert
 from curata.schemas import RECORD_FIELDS, VALUE_FIELDS
 from curata.session import configure, fresh_dir, table_path
 from curata.sources.messages import MESSAGE_KEY, from_kafka_columns
@@ -240,9 +240,16 @@ def stream_bronze_upsert(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
     load_time=None,
+    table: str | None = None,
 ) -> DataFrame:
     """Upsert valid records from the raw topic stream into bronze, one version per micro-batch.
 
+    With ``table`` (a catalog table in a format that supports ``MERGE INTO``, such as
+    Delta or Iceberg, already holding bronze) each micro-batch is merged into it and the
+    table is returned; the format rewrites only files with matched keys.  Without it,
+    bronze is kept as versioned Parquet folders, each micro-batch writing a full new
+    version, which suits tables that fit a few executors' worth of work.
+
     Each micro-batch keeps only the latest version of each key (by producer time,
     partition, offset) and applies it only if it is newer than the version already
     applied for that key, which is kept alongside the table; so bronze always holds each
@@ -251,8 +258,12 @@ def stream_bronze_upsert(
     rewrites the same folder with the same rows.  Returns the latest version.
     """
     out = out_dir or fresh_dir(spark, "stream-bronze")
-    base = spark.read.parquet(table_path(tables_dir, "bronze_regulations"))
-    base.write.mode("overwrite").parquet(f"{out}/bronze/v=-1")
+    catalog_table = table
+    if catalog_table:
+        spark.createDataFrame([], "x INT").write.mode("overwrite").parquet(f"{out}/bronze/v=-1")
+    else:
+        base = spark.read.parquet(table_path(tables_dir, "bronze_regulations"))
+        base.write.mode("overwrite").parquet(f"{out}/bronze/v=-1")
     spark.createDataFrame([], "regulation_id STRING, produced_at TIMESTAMP, partition_id INT, offset_id BIGINT").write.mode(
         "overwrite"
     ).parquet(f"{out}/applied/v=-1")
@@ -263,7 +274,7 @@ def stream_bronze_upsert(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         done = [v for v in _versions_in_folder(spark, f"{out}/bronze") if v < batch_id]
         prev = max(done)
-        table = spark.read.parquet(f"{out}/bronze/v={prev}")
+        current = None if catalog_table else spark.read.parquet(f"{out}/bronze/v={prev}")
         applied = spark.read.parquet(f"{out}/applied/v={prev}")
         order = ["produced_at", "partition_id", "offset_id"]
         latest = latest_per_key(batch, ["regulation_id"], order)
@@ -276,8 +287,12 @@ def stream_bronze_upsert(
             .select(*latest.columns)
         ).persist()
         stamp = F.lit(stamp_of(batch_id)).cast("timestamp")
-        merged = merge_upsert(table, newer.select(*RECORD_FIELDS), stamp, values=VALUE_FIELDS, check=False)
-        merged.write.mode("overwrite").parquet(f"{out}/bronze/v={batch_id}")
+        if catalog_table:
+            merge_into_table(newer.select(*RECORD_FIELDS), catalog_table, stamp)
+            spark.createDataFrame([], "x INT").write.mode("overwrite").parquet(f"{out}/bronze/v={batch_id}")
+        else:
+            merged = merge_upsert(current, newer.select(*RECORD_FIELDS), stamp, values=VALUE_FIELDS, check=False)
+            merged.write.mode("overwrite").parquet(f"{out}/bronze/v={batch_id}")
         new_applied = applied.join(newer.select("regulation_id"), "regulation_id", "left_anti").unionByName(
             newer.select("regulation_id", *order)
         )
@@ -291,5 +306,7 @@ def stream_bronze_upsert(
         .start()
     )
     _run(q)
+    if catalog_table:
+        return spark.table(catalog_table)
     last = max(_versions_in_folder(spark, f"{out}/bronze"))
     return spark.read.parquet(f"{out}/bronze/v={last}")

@@ -9,6 +9,10 @@ from curata.sources.messages import read_topic
 from curata.streaming import ingest as S
 
 
+def _ordered(rows):
+    return sorted(rows, key=lambda r: tuple(str(x) for x in r))
+
+
 def test_stream_equals_batch_with_restart(spark, odd, scratch):
     raw = spark.read.parquet(odd + "/raw_messages.parquet")
     # Split the topic into several files so the stream runs several micro-batches.
@@ -34,3 +38,35 @@ def test_running_counts_match_batch(spark, small):
     total = counts.agg(F.sum("processed"), F.sum("valid"), F.sum("dlq")).first()
     batch = C.route_counts(C.check(read_topic(spark, small + "/raw_messages.parquet"))).first()
     assert tuple(total) == (batch.processed, batch.valid, batch.dlq)
+
+
+def test_stream_bronze_upsert_matches_batch(spark, odd, scratch):
+    from datetime import datetime, timezone
+
+    from curata.plans.ingest import latest_valid
+
+    tables = os.path.join(scratch, "tables")
+    raw = spark.read.parquet(odd + "/raw_messages.parquet")
+    # The topic as several files, so the stream applies several micro-batches.
+    raw.repartition(5, "offset_id").write.parquet(os.path.join(tables, "raw_messages.parquet"))
+    spark.read.parquet(odd + "/bronze_regulations.parquet").write.parquet(os.path.join(tables, "bronze_regulations.parquet"))
+    stamp = datetime(2027, 1, 1, tzinfo=timezone.utc)
+    result = S.stream_bronze_upsert(spark, tables, max_files_per_trigger=1, load_time=lambda batch_id: stamp)
+
+    latest = {r.regulation_id: r for r in latest_valid(C.check(read_topic(spark, odd + "/raw_messages.parquet"))).collect()}
+    bronze = spark.read.parquet(odd + "/bronze_regulations.parquet").collect()
+    fields = ["title", "category", "text", "effective_year", "status"]
+    expected = []
+    seen = set()
+    for r in bronze:
+        if r.regulation_id in latest:
+            seen.add(r.regulation_id)
+            v = latest[r.regulation_id]
+            expected.append((r.regulation_id, *[v[f] for f in fields], r.ingested_at))
+        else:
+            expected.append(tuple(r))
+    for key, v in latest.items():
+        if key not in seen:
+            expected.append((key, *[v[f] for f in fields], stamp.replace(tzinfo=None)))
+    got = [tuple(r) for r in result.collect()]
+    assert _ordered(got) == _ordered(expected)
