@@ -83,29 +83,11 @@ def as_string(value: Column) -> Column:
     )
 
 
-def inspect_value(value: Column) -> Column:
-    """One pass over a variant: ``struct(kind, str, num, big)``.
-
-    ``str`` is set for JSON strings; ``num`` (double) and ``big`` (64-bit, null when it
-    does not fit) are set for numbers and for strings holding a base-10 integer.
-    """
-
-    def body(v: Column) -> Column:
-        def with_type(t: Column) -> Column:
-            kind = kind_of_type(t)
-            s = F.when(t == "STRING", F.call_function("try_variant_get", v, F.lit("$"), F.lit("string")))
-            is_num = t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
-            num = F.when(is_num, F.call_function("try_variant_get", v, F.lit("$"), F.lit("double")))
-            big = F.when(is_num, F.call_function("try_variant_get", v, F.lit("$"), F.lit("bigint")))
-            return F.struct(kind.alias("kind"), s.alias("str"), num.alias("num"), big.alias("big"))
-
-        return let(F.call_function("schema_of_variant", v), with_type)
-
-    return let(value, body)
-
-
 def integral_reading(info: Column) -> Column:
-    """Integer reading of an :func:`inspect_value` struct: ``struct(is_int, num, big)``.
+    """Integer reading of a ``struct(str, num, big)`` of a JSON value: ``struct(is_int, num, big)``.
+
+    ``str`` is set for JSON strings, ``num`` (double) and ``big`` (64-bit, null when it
+    does not fit) for JSON numbers.
 
     Accepted as integers: a JSON integer, a JSON number with no fraction (``2026.0``) and
     a string holding a base-10 integer (``"2026"``).

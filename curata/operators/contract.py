@@ -71,8 +71,8 @@ STATUS_NOT_ALLOWED_MESSAGE = "status must be active or inactive"
 POSITION = ["topic", "partition_id", "offset_id"]
 
 
-def _field_columns(rule: FieldRule, value: str) -> dict[str, Column]:
-    """Stage columns for one field of the parsed value column ``value``.
+def _field_columns(rule: FieldRule) -> dict[str, Column]:
+    """Stage columns for one field of the parsed value.
 
     ``_v_<f>`` is the member (SQL null when absent or not an object), ``_t_<f>`` its
     variant type name, and ``_s_<f>`` / ``_n_<f>`` / ``_b_<f>`` its string, double and
@@ -157,7 +157,7 @@ def _check_stages(app_id: str, contract: tuple[FieldRule, ...], payload: str, ke
     )
     readings: dict[str, Column] = {}
     for r in contract:
-        readings.update(_field_columns(r, "_value"))
+        readings.update(_field_columns(r))
     fields = F.struct(
         F.col("_kind").alias("kind"),
         *[F.col(f"_f_{r.name}").alias(r.name) for r in contract],
