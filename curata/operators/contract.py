@@ -190,7 +190,7 @@ def check(df: DataFrame, contract: tuple[FieldRule, ...] = REGULATION_CONTRACT,
     generated code.  Consumers read ``_a`` with ``explode_outer``/``inline_outer`` and
     filter on the generated columns: Catalyst copies a projected expression into every
     filter pushed below it (including the filters it infers for plain ``explode``),
-    which would repeat the JSON parse for each reference and move it ahead of the
+    which would repeat the JSON parse for each use and move it ahead of the
     repartition that spreads a small scan.
     """
     staged = df

@@ -295,7 +295,7 @@ def silver_from_messages(spark: SparkSession, tables_dir: str, out_dir: str | No
     return _write_version(spark, silver, out_dir or fresh_dir(spark, "silver-from-messages"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# SQL statements (DuckDB dialect, tables as views under their names) of what the
 # queries above return; the tests compare each query with its statement.
 
 SILVER_ROWS_CTE = """

@@ -216,7 +216,7 @@ def hybrid_search(
 ) -> DataFrame:
     """Whole search job: write the chunk and vector index and the answers (JSON lines).
 
-    Run it only after a passed quality gate; :func:`curata.plans.pipeline.gated_run`
+    Run it only after a passed quality gate; :func:`curata.plans.gated.gated_run`
     does so.
     """
     out = out_dir or fresh_dir(spark, "search")

@@ -84,7 +84,7 @@ def test_lineage_events_format(spark):
 
 @pytest.mark.parametrize("year,passes", [(2026, True), (2019, False)])
 def test_gated_run(spark, odd, scratch, year, passes):
-    from curata.plans.pipeline import gated_run
+    from curata.plans.gated import gated_run
 
     tables = os.path.join(scratch, "tables")
     for name in ("raw_messages", "questions"):
