@@ -245,3 +245,13 @@ def build_search_index(spark: SparkSession, tables_dir: str, embedder=DEFAULT_EM
     written = scan_table(spark, f"{out}/chunks")
     lengths = index.chunk_tokens.select("chunk_id", "n_tokens")
     return written.select("chunk_id", "source", "chunk_index").join(lengths, "chunk_id")
+
+
+# SQL statement (DuckDB dialect, tables as views under their names) of what
+# tokenize_questions returns; the tests compare the query with it.
+TOKENIZE_QUESTIONS_SQL = r"""
+SELECT query_id,
+       regexp_extract_all(lower(coalesce(question, '')), '[\pL\pN_]+') AS tokens,
+       CAST(len(regexp_extract_all(lower(coalesce(question, '')), '[\pL\pN_]+')) AS INTEGER) AS n_tokens
+FROM questions
+"""
