@@ -75,11 +75,6 @@ def silver(bronze: DataFrame, key: str = "regulation_id", survivor_order: Sequen
     return derive_text_features(filter_active(one))
 
 
-def bronze_silver(bronze: DataFrame) -> DataFrame:
-    """Silver of a bronze table with the repeatable bronze survivor order."""
-    return silver(bronze, survivor_order=BRONZE_SURVIVOR_ORDER)
-
-
 def gold(silver_df: DataFrame, category: str = "category") -> DataFrame:
     """Per category: number of silver rows and mean text length in code points."""
     length = F.col("text_length") if "text_length" in silver_df.columns else code_points(F.col("text"))

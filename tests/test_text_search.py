@@ -4,8 +4,6 @@ import math
 import re
 import unicodedata
 
-from pyspark.sql import functions as F
-
 from curata.operators import fusion, keyword, text_index
 
 def py_sentences(text):
