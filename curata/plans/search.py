@@ -255,3 +255,22 @@ SELECT query_id,
        CAST(len(regexp_extract_all(lower(coalesce(question, '')), '[\pL\pN_]+')) AS INTEGER) AS n_tokens
 FROM questions
 """
+
+# Splitting a text into sentences never changes which tokens it holds, so the corpus
+# vocabulary is the token set of the silver texts.
+UNANSWERABLE_QUESTIONS_SQL = r"""
+WITH silver AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY regulation_id
+            ORDER BY ingested_at DESC, text DESC, title DESC, category DESC, status DESC, effective_year DESC
+        ) AS rn
+        FROM bronze_regulations
+    ) WHERE rn = 1 AND status = 'active'
+),
+vocabulary AS (SELECT DISTINCT unnest(regexp_extract_all(lower(text), '[\pL\pN_]+')) AS term FROM silver),
+q AS (SELECT query_id, question, regexp_extract_all(lower(coalesce(question, '')), '[\pL\pN_]+') AS tokens FROM questions),
+hits AS (SELECT DISTINCT query_id FROM (SELECT query_id, unnest(tokens) AS term FROM q) JOIN vocabulary USING (term))
+SELECT query_id, question, CAST(len(tokens) AS INTEGER) AS n_tokens
+FROM q WHERE query_id NOT IN (SELECT query_id FROM hits)
+"""
