@@ -274,3 +274,41 @@ hits AS (SELECT DISTINCT query_id FROM (SELECT query_id, unnest(tokens) AS term
 SELECT query_id, question, CAST(len(tokens) AS INTEGER) AS n_tokens
 FROM q WHERE query_id NOT IN (SELECT query_id FROM hits)
 """
+
+# Chunks in SQL: each sentence break (a mark, then whitespace) is replaced by a
+# private-use separator and the text is split on it; pieces are stripped of the same
+# Unicode whitespace and empty ones dropped.
+_WS = r"[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+CHUNKS_CTE = rf"""
+silver AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY regulation_id
+            ORDER BY ingested_at DESC, text DESC, title DESC, category DESC, status DESC, effective_year DESC
+        ) AS rn
+        FROM bronze_regulations
+    ) WHERE rn = 1 AND status = 'active'
+),
+pieces AS (
+    SELECT regulation_id, title, category, text,
+           list_filter(
+               list_transform(
+                   string_split(regexp_replace(text, '([.!?]){_WS}+', '\1' || chr(57344), 'g'), chr(57344)),
+                   lambda p: regexp_replace(p, '^{_WS}+|{_WS}+$', '', 'g')),
+               lambda p: p <> '') AS ps
+    FROM silver
+),
+arrays AS (
+    SELECT regulation_id AS source, title, category, CASE WHEN len(ps) > 0 THEN ps ELSE [text] END AS arr
+    FROM pieces
+),
+chunks AS (
+    SELECT source, title, category, unnest(arr) AS text, generate_subscripts(arr, 1) - 1 AS chunk_index FROM arrays
+)"""
+
+CHUNK_SENTENCES_SQL = f"""
+WITH {CHUNKS_CTE}
+SELECT source || '_chunk_' || CAST(chunk_index AS VARCHAR) AS chunk_id, source,
+       CAST(chunk_index AS INTEGER) AS chunk_index, text, title, category
+FROM chunks
+"""
