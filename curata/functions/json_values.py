@@ -95,7 +95,7 @@ def integral_reading(info: Column) -> Column:
     s_ok = F.coalesce(info["str"].rlike(r"^[+-]?[0-9]+$"), F.lit(False))
     num = info["num"]
     num_ok = F.coalesce(
-        ~F.isnan(num) & (F.abs(num) != F.lit(float("inf"))) & (num == F.floor(num)), F.lit(False)
+        ~F.isnan(num) & (F.abs(num) != F.lit(float("inf"))) & ((num % F.lit(1.0)) == 0), F.lit(False)
     )
     is_int = num_ok | s_ok
     as_double = F.when(num_ok, num).when(s_ok, info["str"].cast("double"))

@@ -48,6 +48,8 @@ CASES = [
     (_with(effective_year=2026.5), "effective_year:type"),
     (_with(effective_year="abc"), "effective_year:type"),
     (_with(effective_year=True), "effective_year:type"),
+    (_with(effective_year=9223372036854776833), "effective_year:range"),
+    (_with(effective_year=1e300), "effective_year:range"),
     (_with(title=123), "title:type"),
     (_with(title=None), "title:type"),
     (_with(title={"a": 1}), "title:type"),
