@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.llm.byte_bpe import decode, encode
 from curata.llm.class_lm import score_texts
+from curata.llm.near_duplicates import near_duplicates
 from curata.llm.repeated_passages import repeated_passages
 from curata.session import table_path
 
@@ -38,3 +42,24 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of ``documents`` whose sets of 3-word shingles are at least 85 % alike."""
+    groups = near_duplicates(_read(spark, tables_dir, "documents"), shingle=3, percent=85)
+    return groups.withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Byte-pair token ids of all ``documents`` and what they decode to.
+
+    ``ranks_path`` defaults to ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR.
+    """
+    ranks = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = encode(_read(spark, tables_dir, "documents"), ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("ids"), ranks, encoded), 256).alias("decoded_sha256"),
+    )

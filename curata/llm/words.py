@@ -172,3 +172,15 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     out = np.zeros((len(packed) // 7, 8), np.uint8)
     out[:, :7] = np.frombuffer(packed, np.uint8).reshape(-1, 7)
     return out.view("<u8").ravel()
+
+
+def span_keys(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Keys of the bytes between each start and stop; spans are in order and may touch."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    codes = byte_codes(separators=b"")
+    lo, hi = int(starts[0]), int(stops[-1])
+    up, down = _power_tables(hi - lo)
+    total = np.zeros(hi - lo + 1, np.uint64)
+    np.cumsum(codes[data[lo:hi]] * up[: hi - lo], out=total[1:])
+    return mix((total[stops - lo] - total[starts - lo]) * down[starts - lo])
