@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from curata.llm.byte_bpe import decode, encode
 from curata.llm.class_lm import score_texts
+from curata.llm.exact_duplicates import exact_duplicates
+from curata.llm.mixture import mix_sources
 from curata.llm.near_duplicates import near_duplicates
+from curata.llm.neighbours import nearest_neighbours
 from curata.llm.repeated_passages import repeated_passages
+from curata.llm.secret_spans import KINDS, secret_spans
+from curata.llm.toxicity import score_toxicity
+from curata.llm.warc import archive_folder, read_archives, write_archives
 from curata.session import table_path
 
 
@@ -63,3 +69,48 @@ def encode_documents(spark: SparkSession, tables_dir: str, ranks_path: str | Non
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids"), ranks, encoded), 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all ``documents``, learned from three quarters of ``labels``."""
+    documents, labels = _read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels")
+    scored = score_toxicity(documents, labels, training=_fold("doc_id", 4) != 2)
+    held_out = F.coalesce(_fold("doc_id", 4) == 2, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in all ``documents``: counts by pattern, a digest of those, and all spans."""
+    found = secret_spans(_read(spark, tables_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+        return F.array_join(parts, ",")
+
+    patterns = F.filter("spans", lambda s: s["kind"] != "guess")
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``documents`` that are equal but for white space, and which of them stays."""
+    return exact_duplicates(_read(spark, tables_dir, "documents"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all ``documents`` with source weights 1, 2, 3 takes of each."""
+    return mix_sources(_read(spark, tables_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all ``pages`` to WARC archives and report what reading them back gives."""
+    pages = _read(spark, tables_dir, "pages")
+    chunks = read_archives(write_archives(pages, archive_folder(pages)), with_data=False)
+    return chunks.where("last").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest ``embeddings`` to every fiftieth."""
+    return nearest_neighbours(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0).select(
+        "query_id", "rank", "vec_id", "score"
+    )
