@@ -87,9 +87,11 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
         return F.array_join(parts, ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     patterns = F.filter("spans", lambda s: s["kind"] != "guess")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
