@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding of whole corpora, and decoding.
 
 Texts are cut into pieces (words with their leading space, numbers, punctuation, white
-space).  All distinct pieces of several megabytes of text are then encoded together by
+space).  All distinct pieces of a few megabytes of text are then encoded together by
 replaying the merges on them: an inverted index leads from each mergeable pair to the
 positions where it stands, merges are applied in rank order to all their positions at
 once, and only the neighbours of merged positions are looked up again.
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from curata.llm.words import span_keys, text_buffers
 
-GROUP_BYTES = 12 << 20
+GROUP_BYTES = 3 << 20
 SLICE_BYTES = 1 << 17
 NONE = np.iinfo(np.int32).max
 
