@@ -2,9 +2,10 @@
 
 A payload is accepted only if it is valid UTF-8 and holds exactly one JSON value.
 Spark's JSON parser stops after the first value, so the text is parsed as the first
-element of an array with a sentinel second element: ``[<payload>\\n,0]``.  Trailing text,
-a second value or a stray closing bracket then changes the element count or breaks the
-parse.  The newline keeps an unterminated string from swallowing the sentinel.
+element of an array whose second element is a hash of the payload.  Trailing text, a
+second value or a closing bracket of the payload's own then puts something else in second
+place or breaks the parse, because a payload cannot hold its own hash.  The newline keeps
+an unterminated string from swallowing the hash.
 
 Lambda bodies are evaluated without common-subexpression elimination, so values used
 more than once are bound once with :func:`let`.
@@ -39,13 +40,20 @@ def lenient_text(payload: Column) -> Column:
 
 def parse_one_value(text: Column) -> Column:
     """The single JSON value in ``text`` as a variant, or null if there is not exactly one."""
-    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("\n,0]")))
+    return let(wrap_value(text), lambda w: F.when(is_one_value(w, text), F.call_function("variant_get", w, F.lit("$[0]"))))
 
-    def first_of_two(w: Column) -> Column:
-        count = F.call_function("array_size", F.call_function("try_variant_get", w, F.lit("$"), F.lit("array<variant>")))
-        return F.when(count == 2, F.call_function("variant_get", w, F.lit("$[0]")))
 
-    return let(wrapped, first_of_two)
+def wrap_value(text: Column) -> Column:
+    """``text`` parsed as the first of two array elements, the second being its hash."""
+    ending = F.concat(F.lit("\n,"), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.call_function("try_parse_json", F.concat(F.lit("["), text, ending))
+
+
+def is_one_value(wrapped: Column, text: Column) -> Column:
+    """Whether what :func:`wrap_value` parsed from ``text`` is exactly one value and the hash."""
+    second = F.call_function("try_variant_get", wrapped, F.lit("$[1]"), F.lit("bigint"))
+    third = F.call_function("try_variant_get", wrapped, F.lit("$[2]"), F.lit("variant"))
+    return (second == F.xxhash64(text)) & third.isNull()
 
 
 def kind_of_type(t: Column) -> Column:

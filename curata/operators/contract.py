@@ -19,11 +19,12 @@ from __future__ import annotations
 import functools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.functions import json_values as J
 from curata.functions.text import code_points
+from curata.session import materialize
 
 
 @dataclass(frozen=True)
@@ -65,9 +66,6 @@ REGULATION_CONTRACT: tuple[FieldRule, ...] = (
     FieldRule("status", "string", allowed=("active", "inactive")),
 )
 
-YEAR_OUT_OF_RANGE_MESSAGE = "effective_year must be between 2020 and 2035"
-STATUS_NOT_ALLOWED_MESSAGE = "status must be active or inactive"
-
 POSITION = ["topic", "partition_id", "offset_id"]
 
 
@@ -142,11 +140,6 @@ def _check_stages(app_id: str, contract: tuple[FieldRule, ...], payload: str, ke
     driver time.
     """
     text = J.payload_text(F.col(payload))
-    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("\n,0]")))
-    one_value = (
-        F.call_function("try_variant_get", F.col("_w"), F.lit("$[1]"), F.lit("variant")).isNotNull()
-        & F.call_function("try_variant_get", F.col("_w"), F.lit("$[2]"), F.lit("variant")).isNull()
-    )
     is_object = F.col("_kind") == "object"
     members = {f"_v_{r.name}": F.when(is_object, J.field(F.col("_value"), r.name)) for r in contract}
     members["_v__key"] = F.when(is_object, J.field(F.col("_value"), key))
@@ -164,8 +157,8 @@ def _check_stages(app_id: str, contract: tuple[FieldRule, ...], payload: str, ke
         F.col("_key").alias("_key"),
     )
     return (
-        {"_w": wrapped},
-        {"_value": F.when(one_value, F.call_function("variant_get", F.col("_w"), F.lit("$[0]")))},
+        {"_w": J.wrap_value(text)},
+        {"_value": F.when(J.is_one_value(F.col("_w"), text), F.call_function("variant_get", F.col("_w"), F.lit("$[0]")))},
         {"_kind": J.kind_of_type(F.call_function("schema_of_variant", F.col("_value")))},
         members,
         types,
@@ -269,10 +262,15 @@ def rejection_reason(errors: Column) -> Column:
     )
 
 
-def route_valid(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Messages that pass the whole contract, as typed records with their position."""
-    rows = checked.select("partition_id", "offset_id", *keep, F.inline_outer(F.col("_a.record")))
-    return rows.filter(F.col("regulation_id").isNotNull()).distinct()
+def route_valid(checked: DataFrame, keep: tuple[str, ...] = (), copies: bool = True) -> DataFrame:
+    """Messages that pass the whole contract, as typed records with their position.
+
+    ``copies=False`` tells that no message occurs twice; a stream that removed copies by
+    position then keeps no records in its state.
+    """
+    rows = checked.select(*POSITION, *keep, F.inline_outer(F.col("_a.record")))
+    rows = rows.filter(F.col("regulation_id").isNotNull())
+    return (rows.distinct() if copies else rows).drop("topic")
 
 
 def route_dead_letters(checked: DataFrame) -> DataFrame:
@@ -374,3 +372,44 @@ def dead_letter_summary(checked: DataFrame) -> DataFrame:
     return per_message.groupBy("field", "code").agg(
         F.count(F.lit(1)).alias("n_messages"), F.count_distinct("k").alias("n_keys")
     )
+
+
+def dead_letter_trend(checked: DataFrame) -> DataFrame:
+    """Per day of production and error code: dead letters, all messages and their share."""
+    messages = checked.select(
+        *POSITION,
+        F.to_date("produced_at").alias("day"),
+        F.array_distinct(F.transform(F.col("_a.errors"), lambda e: e["code"])).alias("codes"),
+    ).dropDuplicates(POSITION)
+    # One pass: a message counts once under each of its codes and once under no code.
+    counted = messages.select("day", F.explode(F.concat(F.col("codes"), F.array(F.lit(None).cast("string")))).alias("code"))
+    counts = counted.groupBy("day", "code").agg(F.count(F.lit(1)).alias("n_messages"))
+    total = F.max(F.when(F.col("code").isNull(), F.col("n_messages"))).over(Window.partitionBy("day"))
+    return (
+        counts.withColumn("n_processed", total)
+        .filter(F.col("code").isNotNull())
+        .select("day", "code", "n_messages", "n_processed", (F.col("n_messages") / F.col("n_processed")).alias("share"))
+    )
+
+
+def dead_letter_backlog(checked: DataFrame, key: str = "regulation_id") -> DataFrame:
+    """Keys whose newest message was rejected: why, how often and since when.
+
+    Two grouped aggregations, both reduced map-side, so a key with a large share of all
+    messages is never sorted in one task.
+    """
+    order = F.struct("produced_at", "partition_id", "offset_id", "topic")
+    told = F.struct(F.col("_a.key").alias(key), F.col("_a.valid").alias("valid"), rejection_reason(F.col("_a.errors")).alias("reason"))
+    messages = checked.select(order.alias("at"), F.inline_outer(F.array(told))).filter(F.col(key).isNotNull())
+    messages = materialize(messages.dropDuplicates([key, "at"]), "messages")
+    last = messages.groupBy(key).agg(
+        F.max("at").alias("last_at"), F.max(F.when(F.col("valid"), F.col("at"))).alias("last_valid")
+    )
+    behind = last.filter(F.col("last_valid").isNull() | (F.col("last_valid") < F.col("last_at")))
+    open_ = messages.join(behind, key).filter(F.col("last_valid").isNull() | (F.col("at") > F.col("last_valid")))
+    return open_.groupBy(key).agg(
+        F.max_by("reason", "at").alias("rejection_reason"),
+        F.count(F.lit(1)).alias("n_rejected"),
+        F.min("at")["produced_at"].alias("failing_since"),
+        F.max(F.col("last_valid.produced_at")).alias("last_valid_at"),
+    )

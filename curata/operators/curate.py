@@ -60,21 +60,6 @@ def derive_text_features(df: DataFrame) -> DataFrame:
     )
 
 
-def silver(bronze: DataFrame, key: str = "regulation_id", survivor_order: Sequence[str] | None = None, latest: bool = True) -> DataFrame:
-    """One row per key, kept only if active, with text features.
-
-    The key is deduplicated before the status filter, so a key whose surviving row is
-    inactive leaves silver even if another of its rows is active.  ``survivor_order``
-    picks the greatest row (or the first, with ``latest=False``); without it any row of
-    the key survives.
-    """
-    if survivor_order:
-        one = latest_per_key(bronze, [key], survivor_order) if latest else dedup_by_key(bronze, key, survivor_order)
-    else:
-        one = dedup_by_key(bronze, key)
-    return derive_text_features(filter_active(one))
-
-
 def gold(silver_df: DataFrame, category: str = "category") -> DataFrame:
     """Per category: number of silver rows and mean text length in code points."""
     length = F.col("text_length") if "text_length" in silver_df.columns else code_points(F.col("text"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curata.operators.sizing import BROADCAST_ROWS, has_at_most
 from curata.operators.text_index import B, K1, KeywordIndex
 
 
@@ -18,19 +17,15 @@ def question_terms(question_tokens: DataFrame) -> DataFrame:
     )
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if has_at_most(df, BROADCAST_ROWS) else df
-
-
 def term_contributions(index: KeywordIndex, qterms: DataFrame) -> DataFrame:
     """``query_id, chunk_id, part``: each shared term's share of a BM25 score.
 
-    The question batch's terms are joined to the term table, then to the postings; when
-    the batch is small enough it is broadcast, so the postings are scanned once without
-    a shuffle and only the partial scores move.
+    The question batch's terms are joined to the term table, then to the postings.  Spark
+    broadcasts the batch if its measured size allows; then the postings are scanned once
+    without a shuffle and only the partial scores move.
     """
     avgdl = index.stats.avgdl or 1.0
-    weighted = _small(qterms.join(index.terms.select("term", "idf"), "term"))
+    weighted = qterms.join(index.terms.select("term", "idf"), "term")
     joined = index.postings.join(weighted, "term")
     tf = F.col("tf").cast("double")
     norm = F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * F.col("n_tokens") / F.lit(avgdl))
@@ -128,11 +123,11 @@ def token_cosine_topk(index: KeywordIndex, question_tokens: DataFrame, k: int =
     qnorm = qterms.groupBy("query_id").agg(F.sqrt(F.sum(F.col("qtf") * F.col("qtf"))).alias("qn"))
     cnorm = index.postings.groupBy("chunk_id").agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("cn"))
     dots = (
-        index.postings.join(_small(qterms), "term")
+        index.postings.join(qterms, "term")
         .groupBy("query_id", "chunk_id")
         .agg(F.sum(F.col("qtf") * F.col("tf")).alias("dot"))
     )
-    sims = dots.join(_small(qnorm), "query_id").join(cnorm, "chunk_id").select(
+    sims = dots.join(qnorm, "query_id").join(cnorm, "chunk_id").select(
         "query_id", "chunk_id", (F.col("dot") / (F.col("qn") * F.col("cn"))).alias("score")
     )
     return padded_topk(sims, question_tokens.select("query_id"), index.chunks, k, k)
@@ -151,8 +146,4 @@ def unanswerable(index: KeywordIndex, question_tokens: DataFrame, questions: Dat
 
 def attach_metadata(hits: DataFrame, chunks: DataFrame) -> DataFrame:
     """Ranked hits joined to their chunk's text, source, title and category."""
-    return chunks.select("chunk_id", "text", "source", "title", "category").join(_small(hits), "chunk_id")
-
-
-def citation(c_source: Column, c_title: Column, c_text: Column) -> Column:
-    return F.struct(c_source.alias("source"), c_title.alias("title"), c_text.alias("text"))
+    return chunks.select("chunk_id", "text", "source", "title", "category").join(hits, "chunk_id")

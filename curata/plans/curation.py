@@ -50,6 +50,13 @@ def change_set(changes: DataFrame, batch_id: int) -> DataFrame:
     return changes.filter(F.col("batch_id") == batch_id).select(*RECORD_FIELDS)
 
 
+def change_sets(spark: SparkSession, tables_dir: str, batch_id: int | None = None) -> DataFrame:
+    """One change set, whether an editor reviewed it or not; by default the first reviewed one."""
+    reviewed = _read(spark, tables_dir, "reviewed_changes")
+    changes = _read(spark, tables_dir, "change_batches").unionByName(reviewed)
+    return change_set(changes, first_batch_id(reviewed) if batch_id is None else batch_id)
+
+
 def _write_version(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     overwrite_table(df, path, fmt)
     return scan_table(spark, path, fmt)
@@ -101,12 +108,10 @@ def merge_upsert(
     load_time: datetime | Column = DEFAULT_MERGE_TIME,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Upsert change set ``batch_id`` (default: the first) into the existing bronze table
+    """Upsert change set ``batch_id`` (default: the first reviewed one) into the existing bronze table
     and write the result as a new version; a conflicting set raises and writes nothing."""
     target = _read(spark, tables_dir, "bronze_regulations")
-    changes = _read(spark, tables_dir, "change_batches")
-    b = first_batch_id(changes) if batch_id is None else batch_id
-    result = upsert(target, change_set(changes, b), _ts(load_time))
+    result = upsert(target, change_sets(spark, tables_dir, batch_id), _ts(load_time))
     return _write_version(spark, result, out_dir or fresh_dir(spark, "bronze-merged"))
 
 
@@ -179,8 +184,15 @@ def silver_table(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return result
 
 
-def gold_category_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole gold job: active regulations and mean text length per category."""
+def gold_category_stats(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, gate: GateResult | None = None
+) -> DataFrame:
+    """Whole gold job: active regulations and mean text length per category.
+
+    With the result of a quality gate that failed, it raises and writes nothing.
+    """
+    if gate:
+        gate.enforce()
     g = gold(silver_rows(_read(spark, tables_dir, "bronze_regulations")))
     result = _write_version(spark, g, out_dir or fresh_dir(spark, "gold"))
     log.info("gold holds %d categories", result.count())

@@ -76,6 +76,16 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.dead_letter_summary(checked_messages(spark, tables_dir))
 
 
+def dead_letter_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead letters per day and error code, with their share of the day's messages."""
+    return C.dead_letter_trend(checked_messages(spark, tables_dir))
+
+
+def dead_letter_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regulations whose newest message was rejected and not yet corrected."""
+    return C.dead_letter_backlog(checked_messages(spark, tables_dir))
+
+
 def valid_versions(checked: DataFrame) -> DataFrame:
     """Valid records with the producer time, one row per distinct message."""
     return C.route_valid(checked, keep=("produced_at",))
@@ -130,7 +140,7 @@ def validate_route_messages(
     out_dir: str | None = None,
     expected_count: int | None = None,
     require_dead_letters: bool = False,
-    topic_format: str | None = None,
+    topic_format: str = "text",
     topic_options: dict[str, str] | None = None,
     valid_topic: str = "regs.valid",
     dead_letter_topic: str = "regs.dlq",
@@ -139,8 +149,8 @@ def validate_route_messages(
 
     Writes ``<out_dir>/side=valid`` (landing JSON lines, one typed record each) and
     ``<out_dir>/side=dead`` (dead letters), replacing both, in one pass over the topic.
-    With ``topic_format="kafka"`` the same lines are also published to the valid and
-    dead-letter topics.  Returns one row of counts, gathered while writing.  Optional
+    The same lines are published to the valid and the dead-letter topic: folders under
+    ``<out_dir>-topics`` by default, Kafka topics with ``topic_format="kafka"``.  Returns one row of counts, gathered while writing.  Optional
     checks fail the job after writing: a processed count other than ``expected_count``,
     or no dead letters when ``require_dead_letters`` is set.
     """
@@ -154,10 +164,10 @@ def validate_route_messages(
         F.count_if(F.col("side") == "dead").alias("dlq"),
     )
     observed.select("side", "value").write.mode("overwrite").partitionBy("side").text(out)
-    if topic_format == "kafka":
-        lines = spark.read.text(out)
-        for side, topic in (("valid", valid_topic), ("dead", dead_letter_topic)):
-            publish(lines.filter(F.col("side") == side).select("value"), topic, "kafka", topic_options)
+    lines = spark.read.schema("value STRING, side STRING").text(out)
+    for side, topic in (("valid", valid_topic), ("dead", dead_letter_topic)):
+        location = topic if topic_format == "kafka" else f"{out}-topics/{topic}"
+        publish(lines.filter(F.col("side") == side).select("value"), location, topic_format, topic_options)
     m = obs.get
     counts = (int(m.get("processed", 0)), int(m.get("valid", 0)), int(m.get("dlq", 0)))
     if expected_count is not None and counts[0] != expected_count:
@@ -169,6 +179,7 @@ def validate_route_messages(
 
 def source_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dropped file: one JSON array or not, with element and object counts."""
+    configure(spark)
     return drops.audit_files(spark.read.parquet(table_path(tables_dir, "source_drops")))
 
 
@@ -179,6 +190,7 @@ def publish_source_files(spark: SparkSession, tables_dir: str, out_dir: str | No
     the audit of files that are not one JSON array to ``<out_dir>/rejected_files``.
     Returns the published elements: ``file_name, position, value``.
     """
+    configure(spark)
     out = out_dir or fresh_dir(spark, "publish")
     src = spark.read.parquet(table_path(tables_dir, "source_drops"))
     elements = drops.explode_elements(src)

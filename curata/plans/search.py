@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.operators import fusion, keyword, text_index, vectors
-from curata.plans.curation import silver_rows
+from curata.plans.curation import GateResult, silver_rows
 from curata.session import configure, fresh_dir, spread, table_path, materialize
 from curata.sources.tables import overwrite_table, scan_table, write_json
 
@@ -213,12 +213,14 @@ def hybrid_search(
     embedder=DEFAULT_EMBEDDER,
     scorer=DEFAULT_SCORER,
     out_dir: str | None = None,
+    gate: GateResult | None = None,
 ) -> DataFrame:
     """Whole search job: write the chunk and vector index and the answers (JSON lines).
 
-    Run it only after a passed quality gate; :func:`curata.plans.gated.gated_run`
-    does so.
+    With the result of a quality gate that failed, it raises and writes nothing.
     """
+    if gate:
+        gate.enforce()
     out = out_dir or fresh_dir(spark, "search")
     run = run_search(corpus(spark, tables_dir), questions(spark, tables_dir), embedder, scorer)
     overwrite_table(run.chunks, f"{out}/chunks")

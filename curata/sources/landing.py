@@ -58,9 +58,3 @@ def scan_landing_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         parsed.unpersist()
         raise LandingFormatError("a landing line is not a complete six-field record")
     return parsed.drop("_bad")
-
-
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of landing JSON-lines files into typed records with their file name."""
-    lines = spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
-    return scan_landing_lines(lines)

@@ -48,14 +48,6 @@ def read_topic(
     return spread(spark.read.format(fmt).options(**opts).load(location).select(*MESSAGE_COLUMNS))
 
 
-def to_messages(df: DataFrame, value_column: str = "value") -> DataFrame:
-    """Shape rows for publishing: a ``value`` string column, plus ``key`` if present."""
-    cols = [F.col(value_column).alias("value")]
-    if "key" in df.columns:
-        cols.insert(0, F.col("key"))
-    return df.select(*cols)
-
-
 def publish(
     df: DataFrame,
     location: str,

@@ -269,7 +269,7 @@ def stream_bronze_upsert(
     ).parquet(f"{out}/applied/v=-1")
     stamp_of = load_time or (lambda batch_id: datetime.now(timezone.utc))
     stream = read_topic_stream(spark, table_path(tables_dir, "raw_messages"), max_files_per_trigger=max_files_per_trigger)
-    valid = C.route_valid(C.check(stream.dropDuplicates(MESSAGE_KEY)), keep=("produced_at",))
+    valid = C.route_valid(C.check(stream.dropDuplicates(MESSAGE_KEY)), keep=("produced_at",), copies=False)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         done = [v for v in _versions_in_folder(spark, f"{out}/bronze") if v < batch_id]

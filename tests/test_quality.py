@@ -1,8 +1,12 @@
 """Quality suite and gate on small curated tables built by the test."""
 
+import os
+
 import pytest
 
 from curata.operators import quality as Q
+from curata.plans.curation import gold_category_stats, run_quality_gate
+from curata.plans.search import hybrid_search
 
 SCHEMA = "regulation_id STRING, status STRING, effective_year INT, text STRING"
 # Invented silver rows: all five rules hold.
@@ -21,9 +25,17 @@ def test_repeated_row_fails_unique_only(spark, scratch):
     assert results["expect_unique"].unexpected_percent == 50.0
     row = Q.quality_suite(df).first()
     assert not row.success and row.statistics.unsuccessful_expectations == 1 and row.statistics.success_percent == 80.0
-    with pytest.raises(Q.QualityGateError):
-        Q.quality_gate(df, f"{scratch}/report")
-    assert spark.read.json(f"{scratch}/report").count() == 1
+    gate = run_quality_gate(spark, df, f"{scratch}/report")
+    assert not gate.passed and spark.read.json(f"{scratch}/report").count() == 1
+    for job in (gold_category_stats, hybrid_search):
+        with pytest.raises(Q.QualityGateError):
+            job(spark, "not read", out_dir=f"{scratch}/out", gate=gate)
+    assert not os.path.exists(f"{scratch}/out")
+
+
+def test_passed_gate_lets_gold_run(spark, small, scratch):
+    gate = run_quality_gate(spark, spark.createDataFrame(GOOD, SCHEMA), f"{scratch}/report")
+    assert gold_category_stats(spark, small, gate=gate).count() > 0
 
 
 def test_nulls_are_not_unexpected(spark):

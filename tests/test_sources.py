@@ -84,6 +84,7 @@ def test_lineage_events_format(spark):
 
 @pytest.mark.parametrize("year,passes", [(2026, True), (2019, False)])
 def test_gated_run(spark, odd, scratch, year, passes):
+    from curata.operators.quality import QualityGateError
     from curata.plans.gated import gated_run
 
     tables = os.path.join(scratch, "tables")
@@ -93,7 +94,8 @@ def test_gated_run(spark, odd, scratch, year, passes):
     spark.createDataFrame(
         [(1, "NEW-0001", "New rule", "Registration", "A new regulation text long enough.", year, "active")],
         "batch_id BIGINT, regulation_id STRING, title STRING, category STRING, text STRING, effective_year INT, status STRING",
-    ).write.parquet(f"{tables}/change_batches.parquet")
+    ).write.parquet(f"{tables}/reviewed_changes.parquet")
+    spark.read.parquet(f"{tables}/reviewed_changes.parquet").limit(0).write.parquet(f"{tables}/change_batches.parquet")
     out = os.path.join(scratch, "run")
     result = gated_run(spark, tables, out_dir=out)
     events = spark.read.json(f"{out}/lineage").select("eventType", F.col("job.name").alias("job")).collect()
@@ -107,3 +109,5 @@ def test_gated_run(spark, odd, scratch, year, passes):
         assert ("s5_quality_gate", "FAIL") in states
         assert not any(job in ("s6_gold", "s7_retrieval") for job, _ in states)
         assert not os.path.isdir(f"{out}/gold")
+        with pytest.raises(QualityGateError):
+            gated_run(spark, tables, raise_on_failed_gate=True)

@@ -112,3 +112,23 @@ def test_batch_conflicts_counts(spark, small):
     rows = batch_conflicts(target, changes).collect()
     for r in rows:
         assert r.n_source_rows >= 2 and r.n_target_rows >= 1
+
+
+def test_conflict_error_names_the_keys(spark):
+    schema = "regulation_id STRING, title STRING, category STRING, text STRING, effective_year INT, status STRING"
+    row = lambda key: (key, "t", "c", "x", 2026, "active")
+    target = spark.createDataFrame([row("K1"), row("K2")], schema).withColumn("ingested_at", F.lit(OLD).cast("timestamp"))
+    source = spark.createDataFrame([row("K1"), row("K1"), row("K2"), row("K3"), row("K3")], schema)
+    with pytest.raises(MergeConflictError, match="'K1'$"):
+        merge_upsert(target, source, F.lit(NEW).cast("timestamp"))
+
+
+def test_first_reviewed_set_is_upserted(spark, small):
+    from curata.plans import curation
+
+    bronze = spark.read.parquet(small + "/bronze_regulations.parquet")
+    changes = curation.change_sets(spark, small)
+    keys = {r.regulation_id for r in changes.collect()}
+    merged = curation.merge_upsert(spark, small)
+    known = {r.regulation_id for r in bronze.select("regulation_id").collect()}
+    assert keys and merged.count() == bronze.count() + len(keys - known)
