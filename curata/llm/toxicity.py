@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curata.llm.words import byte_codes, hash_words, text_buffers
+from curata.session import materialize
 
 #: Terms that can take each other's place; the last of each line is neutral.
 IDENTITY_TERMS = (
@@ -66,38 +67,62 @@ def features(texts: pa.Array | pa.ChunkedArray, among: np.ndarray | None = None)
     return row[new], key[new]
 
 
-def _labelled(documents: DataFrame, labels: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Labels, and (row, key) features, of up to ``limit`` labelled texts."""
+def _parts(batch: pa.RecordBatch):
+    step = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+    return (batch.slice(at, step) for at in range(0, batch.num_rows, step))
 
-    def read(batches):
+
+def telling_features(texts: DataFrame, most: int = FEATURES) -> np.ndarray:
+    """Keys of the features whose presence depends on the label beyond chance (G-test).
+
+    ``texts`` has ``label`` and ``text``.  Every task counts its own texts, and at most
+    ``most`` keys reach the caller.
+    """
+
+    def count(batches):
         for batch in batches:
-            step = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
-            for part in (batch.slice(at, step) for at in range(0, batch.num_rows, step)):
+            for part in _parts(batch):
+                label = part.column(0).to_numpy(zero_copy_only=False)
                 row, key = features(part.column(1))
+                keys, at = np.unique(key, return_inverse=True)
+                seen, bad = np.bincount(at, minlength=len(keys)), np.bincount(at, label[row], minlength=len(keys))
+                yield pa.RecordBatch.from_pydict(
+                    {  # key 0 stands for all texts
+                        "key": np.append(keys.view(np.int64), 0),
+                        "seen": np.append(seen, len(label)).astype(np.int64),
+                        "bad": np.append(bad, label.sum()).astype(np.int64),
+                    }
+                )
+
+    counted = texts.mapInArrow(count, "key long, seen long, bad long").groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
+    counted = materialize(counted.where("seen > 1 or key = 0"), "features")
+    total = counted.where("key = 0").first()
+    if total is None or total.bad in (0, total.seen):
+        return np.zeros(0, np.uint64)
+    share = total.bad / total.seen
+    gain = F.lit(0.0)
+    for hits, size in ((F.col("bad"), F.col("seen")), (total.bad - F.col("bad"), total.seen - F.col("seen"))):
+        for cell, part in ((hits, share), (size - hits, 1 - share)):
+            gain += F.when(cell > 0, 2 * cell * F.log(cell / (size * part))).otherwise(0.0)
+    best = counted.where("key != 0").select("key", gain.alias("gain")).where("gain > 16").orderBy(F.desc("gain"), "key").limit(most)
+    return np.array([r.key for r in best.collect()], np.int64).view(np.uint64)
+
+
+def _held_features(texts: DataFrame, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Labels of all texts, and (row, position in ``keys``) of those features that they have."""
+
+    def read(batches):
+        for batch in batches:
+            for part in _parts(batch):
+                row, at = features(part.column(1), keys)
                 edges = np.searchsorted(row, np.arange(part.num_rows + 1))
-                cells = [key[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(cells, pa.binary())], ["label", "keys"])
-
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit)
-    texts = documents.join(F.broadcast(chosen), "doc_id").select("label", "text")  # at most ``limit`` ids
-    rows = texts.mapInArrow(read, "label int, keys binary").toArrow()
-    keys = [np.frombuffer(x, np.uint64) for x in rows["keys"].to_pylist()]
-    owner = np.repeat(np.arange(len(keys)), [len(x) for x in keys])
-    return rows["label"].to_numpy(), owner, np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-
-
-def _telling(label: np.ndarray, key: np.ndarray, row: np.ndarray, most: int) -> np.ndarray:
-    """Sorted keys of the features whose presence depends on the label beyond chance (G-test)."""
-    keys, at = np.unique(key, return_inverse=True)
-    n, bad = len(label), label.sum()
-    inside = np.bincount(at, minlength=len(keys)).astype(float)
-    inside_bad = np.bincount(at, label[row], minlength=len(keys))
-    gain = np.zeros(len(keys))
-    for seen, total, base in ((inside_bad, inside, bad / n), (bad - inside_bad, n - inside, bad / n)):
-        for x, share in ((seen, base), (total - seen, 1 - base)):
-            gain += 2 * x * np.log(np.maximum(x, 1e-12) / np.maximum(total * share, 1e-12))
-    best = np.argsort(-gain, kind="stable")[:most]
-    return np.sort(keys[best[gain[best] > 16]])
+                cells = [at[a:b].astype("<i4").tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(cells, pa.binary())], ["label", "held"])
+
+    rows = texts.mapInArrow(read, "label int, held binary").toArrow()
+    held = [np.frombuffer(x, "<i4") for x in rows["held"].to_pylist()]
+    owner = np.repeat(np.arange(len(held)), [len(x) for x in held])
+    return rows["label"].to_numpy(), owner, np.concatenate(held) if held else np.zeros(0, np.int32)
 
 
 @dataclass(frozen=True)
@@ -122,17 +147,16 @@ class ToxicityModel:
         labels of both kinds, every text gets the share of label 1 as its score.
         ``fairness`` weighs the penalty on score changes between counterfactual texts.
         """
-        label, row, key = _labelled(documents, labels, limit)
+        chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit)
+        texts = documents.join(F.broadcast(chosen), "doc_id").select("label", "text")  # at most ``limit`` ids
+        flat = [t for group in terms for t in group]
+        term_row, term_key = features(pa.array(flat))
+        keys = np.unique(np.concatenate([telling_features(texts), term_key]))
+        label, row, at = _held_features(texts, keys)
         n = len(label)
         if not n or label.min() == label.max():
             share = (label.sum() + 0.5) / (n + 1) if n else 0.0
             return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(max(share, 1e-6) / max(1 - share, 1e-6))))
-        flat = [t for group in terms for t in group]
-        term_row, term_key = features(pa.array(flat))
-        keys = np.unique(np.concatenate([_telling(label, key, row, FEATURES), term_key]))
-        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        held = keys[at] == key
-        row, at = row[held], at[held]
         own = [np.searchsorted(keys, term_key[term_row == i]) for i in range(len(flat))]
         swaps = _swaps(terms, own, row, at, n)
         weights, bias = np.zeros(len(keys)), float(np.log(label.mean() / (1 - label.mean())))
