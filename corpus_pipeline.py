@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm.byte_bpe import decode, encode
+from curata.llm.byte_bpe import encode
 from curata.llm.exact_duplicates import exact_duplicates
 from curata.llm.mixture import mix_sources
 from curata.llm.near_duplicates import near_duplicates
@@ -51,10 +51,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, their number, and the text that they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = encode(docs, ranks)
-    return encoded.select(
-        "doc_id", F.size("ids").alias("n_tokens"), "ids", decode(F.col("ids"), ranks, encoded).cast("string").alias("text")
-    )
+    encoded = encode(docs, ranks, with_decoded=True)
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [

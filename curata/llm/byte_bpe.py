@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -212,10 +213,15 @@ def _encode_rows(texts: pa.Array, merges: Merges, known: dict[bytes, int]) -> pa
     return pa.ListArray.from_arrays(pa.array(rows), pa.array(ids[places], pa.int32()))
 
 
-def encode(documents: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(
+    documents: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False
+) -> DataFrame:
     """``doc_id`` and the token ``ids`` (array of int) of each text, without special tokens.
 
     ``ranks_path`` is a file of base64 tokens and ranks that the calling process can read.
+    ``with_decoded`` adds ``decoded``, the bytes that the ids stand for, in the same pass
+    over the texts; :func:`decode` does so for stored ids.
+
     Null and empty texts have no ids.  Each row is encoded for itself, so repeated and
     null ids are kept as they are; other columns are ignored.
     """
@@ -224,14 +230,20 @@ def encode(documents: DataFrame, ranks_path: str, id_col: str = "doc_id", text_c
     def run(batches):
         merges = shared.value
         known = {w: i for i, w in enumerate(merges.vocabulary)}
+        tokens = pa.array(merges.vocabulary, pa.binary())
         for batch in batches:
             step = max(1, batch.num_rows * GROUP_BYTES // max(batch.nbytes, 1))
             for at in range(0, batch.num_rows, step):
                 part = batch.slice(at, step)
-                yield pa.RecordBatch.from_arrays([part.column(0), _encode_rows(part.column(1), merges, known)], ["doc_id", "ids"])
+                ids = _encode_rows(part.column(1), merges, known)
+                columns = {"doc_id": part.column(0), "ids": ids}
+                if with_decoded:
+                    columns["decoded"] = _join(ids, tokens)
+                yield pa.RecordBatch.from_pydict(columns)
+            pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, ids array<int>")
+    return texts.mapInArrow(run, "doc_id long, ids array<int>" + (", decoded binary" if with_decoded else ""))
 
 
 def decode(ids: Column, ranks_path: str, documents: DataFrame) -> Column:
@@ -240,14 +252,18 @@ def decode(ids: Column, ranks_path: str, documents: DataFrame) -> Column:
 
     @F.arrow_udf(returnType=T.BinaryType())
     def join(column: pa.Array) -> pa.Array:
-        token = shared.value.__getitem__
-        return pa.array((None if x is None else b"".join(map(token, x)) for x in _lists(column)), pa.binary())
+        return _join(column, pa.array(shared.value, pa.binary()))
 
     return join(ids)
 
 
-def _lists(column: pa.Array):
-    """The lists of an array one by one, so that only one is held as Python objects."""
-    flat, offsets, valid = column.values, column.offsets.to_pylist(), column.is_valid().to_pylist()
-    for a, b, ok in zip(offsets[:-1], offsets[1:], valid, strict=True):
-        yield flat[a:b].to_numpy(zero_copy_only=False).tolist() if ok else None
+def _join(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.Array:
+    """Each list's tokens in a row: all tokens are laid out once, then cut where lists end."""
+    cuts = ids.offsets.to_numpy()
+    laid = tokens.take(ids.values.slice(cuts[0], cuts[-1] - cuts[0]))
+    if not len(laid):
+        return pc.if_else(ids.is_valid(), pa.scalar(b""), pa.scalar(None, pa.binary()))
+    _, edges, data = laid.buffers()
+    edges = np.frombuffer(edges, np.int32)[laid.offset :][cuts - cuts[0]]
+    joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(edges), data])
+    return pc.if_else(ids.is_valid(), joined, pa.scalar(None, pa.binary()))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm.byte_bpe import decode, encode
+from curata.llm.byte_bpe import encode
 from curata.llm.class_lm import score_texts
 from curata.llm.exact_duplicates import exact_duplicates
 from curata.llm.mixture import mix_sources
@@ -62,12 +62,12 @@ def encode_documents(spark: SparkSession, tables_dir: str, ranks_path: str | Non
     ``ranks_path`` defaults to ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR.
     """
     ranks = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = encode(_read(spark, tables_dir, "documents"), ranks)
+    encoded = encode(_read(spark, tables_dir, "documents"), ranks, with_decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks, encoded), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

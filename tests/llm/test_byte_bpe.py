@@ -17,13 +17,20 @@ def test_ids_match_a_word_by_word_encoder_and_decode_to_the_text(documents):
         texts += ["".join(rng.choice(letters) for _ in range(rng.randrange(80))) for _ in range(300)]
     vocabulary = Merges.load(RANKS).vocabulary
     reference = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(vocabulary)}, special_tokens={})
-    encoded = encode(documents(list(enumerate(texts))), RANKS)
+    encoded = encode(documents(list(enumerate(texts))), RANKS, with_decoded=True)
     rows = encoded.select("*", decode(F.col("ids"), RANKS, encoded).alias("back")).collect()
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row.doc_id] or ""
         assert row.ids == reference.encode_ordinary(text), text
-        assert bytes(row.back).decode() == text
+        assert bytes(row.back).decode() == bytes(row.decoded).decode() == text
+
+
+def test_decoding_stored_ids(spark):
+    stored = spark.createDataFrame([(0, [1, 2]), (1, None), (2, []), (3, [2])], "n INT, ids ARRAY<INT>").coalesce(1)
+    vocabulary = Merges.load(RANKS).vocabulary
+    rows = stored.select("n", decode(F.col("ids"), RANKS, stored).alias("back")).orderBy("n").collect()
+    assert [r.back for r in rows] == [vocabulary[1] + vocabulary[2], None, b"", vocabulary[2]]
 
 
 def test_empty_table(documents):
