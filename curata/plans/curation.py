@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.operators import quality as Q
+from curata.operators.change_audit import audit_change_sets
 from curata.operators.curate import BRONZE_SURVIVOR_ORDER, derive_text_features, filter_active, gold, latest_per_key
 from curata.operators.upsert import apply_change_batches as apply_batches
 from curata.operators.upsert import batch_conflicts, merge_upsert as upsert
@@ -139,6 +140,12 @@ def apply_change_batches(
     return _write_version(spark, result.table, f"{out}/table")
 
 
+def change_set_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each change set, reviewed or not, does to bronze when all are applied in order."""
+    changes = [_read(spark, tables_dir, name).select("batch_id", "regulation_id") for name in ("change_batches", "reviewed_changes")]
+    return audit_change_sets(_read(spark, tables_dir, "bronze_regulations"), changes[0].unionByName(changes[1]))
+
+
 def schema_enforced_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the landing records, stamped, to a copy of bronze only if their columns fit.
 

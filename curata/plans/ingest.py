@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from curata.functions import json_values as J
 from curata.operators import contract as C
+from curata.operators.history import version_history
+from curata.schemas import VALUE_FIELDS
 from curata.session import configure, fresh_dir, table_path
 from curata.sources import drops
 from curata.sources.messages import publish, read_topic
@@ -112,6 +114,14 @@ def latest_valid_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def regulation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every regulation on the raw topic, with the time it was valid."""
+    checked = checked_messages(spark, tables_dir).withColumn("from_topic", F.col("topic"))
+    records = C.route_valid(checked, keep=("produced_at", "from_topic"))
+    order = ["produced_at", "partition_id", "offset_id", "from_topic"]
+    return version_history(records, "regulation_id", VALUE_FIELDS, order)
+
+
 def _routed(checked: DataFrame) -> DataFrame:
     """One row per distinct message: its side ('valid' or 'dead') and its JSON line."""
     valid_line = F.to_json(F.col("_a.record")[0], {"ignoreNullFields": "false"})

@@ -8,11 +8,12 @@ are ``query_id, question``; a null question counts as empty text.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.operators import fusion, keyword, text_index, vectors
+from curata.operators import fusion, keyword, relevance, text_index, vectors
 from curata.plans.curation import GateResult, silver_rows
 from curata.session import configure, fresh_dir, spread, table_path, materialize
 from curata.sources.tables import overwrite_table, scan_table, write_json
@@ -157,11 +158,48 @@ class SearchRun:
 
     chunks: DataFrame
     chunk_vectors: DataFrame
+    vector_hits: DataFrame
+    keyword_hits: DataFrame
     fused: DataFrame
     reranked: DataFrame
     answers: DataFrame
 
 
+@dataclass
+class SearchIndex:
+    """What questions are answered from: the keyword index and a vector per chunk."""
+
+    keyword: text_index.KeywordIndex
+    chunk_vectors: DataFrame
+
+
+class EmbedderMismatchError(ValueError):
+    """A stored index holds vectors of another embedder than the one given."""
+
+
+def index_corpus(corpus_rows: DataFrame, embedder=DEFAULT_EMBEDDER) -> SearchIndex:
+    """Chunk, tokenize and embed a corpus."""
+    chunks = materialize(text_index.chunk_sentences(corpus_rows), "chunks")
+    chunk_vecs = materialize(vectors.chunk_vectors(chunks, embedder), "chunk_vecs")
+    return SearchIndex(text_index.build_keyword_index(chunks), chunk_vecs)
+
+
+def load_search_index(spark: SparkSession, path: str, embedder=DEFAULT_EMBEDDER) -> SearchIndex:
+    """The index that :func:`build_search_index` wrote to ``path``; its corpus is not read again.
+
+    Raises :class:`EmbedderMismatchError` if another embedder made its vectors.
+    """
+    made_by = scan_table(spark, f"{path}/embedder").first()["name"]
+    if made_by != embedder.name:
+        raise EmbedderMismatchError(f"the index at {path} was made with {made_by}, not {embedder.name}")
+    row = scan_table(spark, f"{path}/statistics").first()
+    stats = text_index.CorpusStats(row.n_chunks, row.n_tokens, row.avgdl, row.vocabulary_size, row.mean_raw_idf)
+    chunks, lengths, posted, terms, vecs = (
+        scan_table(spark, f"{path}/{name}") for name in ("chunks", "lengths", "postings", "terms", "vectors")
+    )
+    return SearchIndex(text_index.KeywordIndex(chunks, lengths, posted, terms, stats), vecs)
+
+
 def run_search(
     corpus_rows: DataFrame,
     question_rows: DataFrame,
@@ -169,14 +207,26 @@ def run_search(
     scorer=DEFAULT_SCORER,
     k: int = 5,
     keep: int = 3,
+) -> SearchRun:
+    """Index a corpus and answer questions from it; see :func:`search_index`."""
+    return search_index(index_corpus(corpus_rows, embedder), question_rows, embedder, scorer, k, keep)
+
+
+def search_index(
+    index: SearchIndex,
+    question_rows: DataFrame,
+    embedder=DEFAULT_EMBEDDER,
+    scorer=DEFAULT_SCORER,
+    k: int = 5,
+    keep: int = 3,
 ) -> SearchRun:
     """Hybrid search: vector and keyword top-``k`` fused, reranked, top ``keep`` cited."""
-    chunks = materialize(text_index.chunk_sentences(corpus_rows), "chunks")
-    index = text_index.build_keyword_index(chunks)
+    chunks, chunk_vecs = index.keyword.chunks, index.chunk_vectors
     qs = materialize(question_rows.select("query_id", "question"), "qs")
     qt = text_index.tokenize(qs, "query_id", "question")
-    chunk_vecs = materialize(vectors.chunk_vectors(chunks, embedder), "chunk_vecs")
-    fused = materialize(fusion.rrf_fuse(_vector_hits(qs, chunk_vecs, embedder, k), keyword.keyword_topk(index, qt, k)), "fused")
+    vector_hits = materialize(_vector_hits(qs, chunk_vecs, embedder, k), "vector_hits")
+    keyword_hits = materialize(keyword.keyword_topk(index.keyword, qt, k), "keyword_hits")
+    fused = materialize(fusion.rrf_fuse(vector_hits, keyword_hits), "fused")
     reranked = fusion.rerank_topk(fused, qs, chunks, scorer, keep)
     steps = [
         "sentence chunking",
@@ -187,7 +237,7 @@ def run_search(
         scorer.name,
     ]
     answers = fusion.grounded_answers(reranked, qs, chunks, steps)
-    return SearchRun(chunks, chunk_vecs, fused, reranked, answers)
+    return SearchRun(chunks, chunk_vecs, vector_hits, keyword_hits, fused, reranked, answers)
 
 
 def rerank_topk(spark: SparkSession, tables_dir: str, embedder=DEFAULT_EMBEDDER, scorer=DEFAULT_SCORER) -> DataFrame:
@@ -244,11 +294,70 @@ def build_search_index(spark: SparkSession, tables_dir: str, embedder=DEFAULT_EM
     overwrite_table(index.postings, f"{out}/postings")
     overwrite_table(index.terms, f"{out}/terms")
     overwrite_table(text_index.stats_frame(spark, index.stats, c.count()), f"{out}/statistics")
-    written = scan_table(spark, f"{out}/chunks")
-    lengths = index.chunk_tokens.select("chunk_id", "n_tokens")
+    overwrite_table(index.chunk_tokens.select("chunk_id", "n_tokens"), f"{out}/lengths")
+    overwrite_table(spark.createDataFrame([(embedder.name,)], "name STRING"), f"{out}/embedder")
+    written, lengths = scan_table(spark, f"{out}/chunks"), scan_table(spark, f"{out}/lengths")
     return written.select("chunk_id", "source", "chunk_index").join(lengths, "chunk_id")
 
 
+def answer_from_index(
+    spark: SparkSession,
+    tables_dir: str,
+    index_dir: str | None = None,
+    embedder=DEFAULT_EMBEDDER,
+    scorer=DEFAULT_SCORER,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Answer the question table from a stored index and write the answers as JSON lines.
+
+    Only the questions are tokenized and embedded.  Without ``index_dir``, the index is
+    first built and stored.
+    """
+    if index_dir is None:
+        index_dir = fresh_dir(spark, "search-index")
+        build_search_index(spark, tables_dir, embedder, index_dir)
+    run = search_index(load_search_index(spark, index_dir, embedder), questions(spark, tables_dir), embedder, scorer)
+    answers = run.answers.select("query_id", "question", "grounded_answer", "citations")
+    out = out_dir or fresh_dir(spark, "answers")
+    write_json(answers, out)
+    return spark.read.schema(answers.schema).json(out)
+
+
+def search_quality_metrics(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 3,
+    embedder=DEFAULT_EMBEDDER,
+    scorer=DEFAULT_SCORER,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Recall, reciprocal rank and nDCG of each ranking over the questions that have labels.
+
+    Regulations are ranked by their best chunk, ``k`` per question.  Each question's list
+    and scores are written to ``out_dir``; the means over questions are returned.
+    """
+    asked = questions(spark, tables_dir)
+    run = run_search(corpus(spark, tables_dir), asked, embedder, scorer)
+    rankings = {
+        "keyword": run.keyword_hits,
+        "vector": run.vector_hits,
+        "fused": run.fused.withColumnRenamed("fused_rank", "rank"),
+        "reranked": run.reranked,
+    }
+    lists = [hits.select(F.lit(name).alias("ranking"), "query_id", "rank", "chunk_id") for name, hits in rankings.items()]
+    labels = _read(spark, tables_dir, "question_labels").join(asked, "query_id", "left_semi")
+    relevant = labels.select("query_id", F.col("regulation_id").alias("source")).distinct()
+    ranked = relevance.ranked_sources(reduce(DataFrame.unionByName, lists), run.chunks, k)
+    out = out_dir or fresh_dir(spark, "search-quality")
+    overwrite_table(relevance.relevance_scores(ranked, relevant, list(rankings), k), out)
+    return scan_table(spark, out).groupBy("ranking").agg(
+        F.count(F.lit(1)).alias("n_questions"),
+        F.avg("recall").alias("recall_at_k"),
+        F.avg("reciprocal_rank").alias("mrr"),
+        F.avg("ndcg").alias("ndcg_at_k"),
+    )
+
+
 # SQL statement (DuckDB dialect, tables as views under their names) of what
 # tokenize_questions returns; the tests compare the query with it.
 TOKENIZE_QUESTIONS_SQL = r"""
