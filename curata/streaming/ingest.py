@@ -1,10 +1,11 @@
 """Streaming ingest: the contract applied to the raw topic as it arrives.
 
 Sources are a Kafka topic (``fmt="kafka"``) or a folder of topic files read with the
-table's schema.  Copies of a message are dropped with streaming deduplication on
-(topic, partition, offset), so a copy arriving in a later micro-batch is not processed
-twice.  Sinks are written per micro-batch into folders named by the batch id, replaced
-on retry, so a replayed batch never duplicates rows.
+table's schema.  A copy of a message that arrives in a later micro-batch is not processed
+twice: the offsets taken so far are kept as ranges (:class:`SeenMessages`), which stay few
+because offsets are dense, however long the stream runs.  Sinks are written per
+micro-batch into folders named by the batch id, replaced on retry, so a replayed batch
+never duplicates rows.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,6 +72,60 @@ def _stream_path(spark: SparkSession, location: str) -> str:
     return location
 
 
+def merge_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """Ranges (``first`` to ``last``, inclusive) joined where they touch or overlap, per ``keys``."""
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("_new", F.when(F.col("first") <= reached + 1, 0).otherwise(1))
+        .withColumn("_range", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "_range")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .drop("_range")
+    )
+
+
+class SeenMessages:
+    """The offsets that a stream has processed, as ranges per topic and partition.
+
+    Every micro-batch writes the ranges up to and including itself to ``<path>/v=<batch>``.
+    A retried batch starts from the version before it, so it takes the same messages again.
+    """
+
+    SOURCE = ["topic", "partition_id"]
+    SPAN = 1 << 20
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _before(self, batch_id: int) -> DataFrame:
+        done = [v for v in _versions_in_folder(self.spark, self.path) if v < batch_id]
+        if done:
+            return self.spark.read.parquet(f"{self.path}/v={max(done)}")
+        return self.spark.createDataFrame([], "topic STRING, partition_id INT, first BIGINT, last BIGINT")
+
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row for each message of ``batch`` that no earlier micro-batch held."""
+        rows, seen = batch.dropDuplicates(MESSAGE_KEY).alias("m"), self._before(batch_id).alias("s")
+        same_source = [F.col(f"m.{c}").eqNullSafe(F.col(f"s.{c}")) for c in self.SOURCE]
+        return rows.join(seen, [*same_source, F.col("m.offset_id").between(F.col("s.first"), F.col("s.last"))], "left_anti")
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Record the messages of ``batch``; called once its results are written.
+
+        Offsets are first merged within spans of SPAN offsets, so that a large batch of one
+        partition is not sorted by a single task.
+        """
+        offsets = batch.where("offset_id IS NOT NULL").select(
+            *self.SOURCE, F.col("offset_id").alias("first"), F.col("offset_id").alias("last"),
+            F.floor(F.col("offset_id") / self.SPAN).alias("_span"),
+        )
+        new = merge_ranges(offsets, [*self.SOURCE, "_span"]).drop("_span")
+        merged = merge_ranges(self._before(batch_id).unionByName(new), self.SOURCE)
+        merged.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -89,16 +144,17 @@ def route_stream(
     Runs until the available input is consumed; a restart with the same checkpoint
     resumes after the last committed batch.
     """
-    checked = C.check(stream.dropDuplicates(MESSAGE_KEY))
+    seen = SeenMessages(spark, f"{out_dir}/seen")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        C.route_valid(batch).write.mode("overwrite").parquet(f"{out_dir}/valid/batch={batch_id}")
-        C.route_dead_letters(batch).write.mode("overwrite").parquet(f"{out_dir}/dead/batch={batch_id}")
-        batch.unpersist()
+        checked = C.check(seen.unseen(batch, batch_id)).persist()
+        C.route_valid(checked, copies=False).write.mode("overwrite").parquet(f"{out_dir}/valid/batch={batch_id}")
+        C.route_dead_letters(checked).write.mode("overwrite").parquet(f"{out_dir}/dead/batch={batch_id}")
+        seen.add(checked, batch_id)
+        checked.unpersist()
 
     q = (
-        checked.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -190,32 +246,43 @@ def stream_route_counts(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Running processed, valid and dead-letter counts per partition, kept in checkpointed state.
+    """Running processed, valid and dead-letter counts per partition.
 
-    Each micro-batch replaces ``<out_dir>/counts`` with the full state; the result is that
-    table after the available input is consumed.
+    Each micro-batch adds its counts to those of the batch before and writes the totals to
+    ``<out_dir>/counts/v=<batch>``; the result is the last of them after the available
+    input is consumed.
     """
     out = out_dir or fresh_dir(spark, "stream-counts")
     stream = read_topic_stream(spark, table_path(tables_dir, "raw_messages"), max_files_per_trigger=max_files_per_trigger)
-    checked = C.check(stream.dropDuplicates(MESSAGE_KEY))
-    counts = checked.select("partition_id", F.col("_a.valid").alias("ok")).groupBy("partition_id").agg(
-        F.count(F.lit(1)).alias("processed"),
-        F.count_if(F.col("ok")).alias("valid"),
-        F.count_if(~F.col("ok")).alias("dlq"),
-    )
+    seen = SeenMessages(spark, f"{out}/seen")
+
+    def totals(before: int | None = None) -> DataFrame:
+        done = [v for v in _versions_in_folder(spark, f"{out}/counts") if before is None or v < before]
+        if done:
+            return spark.read.parquet(f"{out}/counts/v={max(done)}")
+        return spark.createDataFrame([], "partition_id INT, processed BIGINT, valid BIGINT, dlq BIGINT")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counts")
+        checked = C.check(seen.unseen(batch, batch_id)).select(*MESSAGE_KEY, F.col("_a.valid").alias("ok")).persist()
+        counts = checked.groupBy("partition_id").agg(
+            F.count(F.lit(1)).alias("processed"),
+            F.count_if(F.col("ok")).alias("valid"),
+            F.count_if(~F.col("ok")).alias("dlq"),
+        )
+        both = totals(batch_id).unionByName(counts).groupBy("partition_id")
+        added = both.agg(*[F.sum(c).alias(c) for c in ("processed", "valid", "dlq")])
+        added.write.mode("overwrite").parquet(f"{out}/counts/v={batch_id}")
+        seen.add(checked, batch_id)
+        checked.unpersist()
 
     q = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint or f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    return _read_side(spark, f"{out}/counts", "partition_id INT, processed BIGINT, valid BIGINT, dlq BIGINT")
+    return totals()
 
 
 def _versions_in_folder(spark: SparkSession, path: str) -> list[int]:
@@ -253,7 +320,7 @@ def stream_bronze_upsert(
     Each micro-batch keeps only the latest version of each key (by producer time,
     partition, offset) and applies it only if it is newer than the version already
     applied for that key, which is kept alongside the table; so bronze always holds each
-    key's latest version and an old version arriving late changes nothing.  Version
+    key's latest version, and an old version or a copy arriving late changes nothing.  Version
     ``v=<batch>`` is derived from the previous committed version, so a retried batch
     rewrites the same folder with the same rows.  Returns the latest version.
     """
@@ -269,7 +336,6 @@ def stream_bronze_upsert(
     ).parquet(f"{out}/applied/v=-1")
     stamp_of = load_time or (lambda batch_id: datetime.now(timezone.utc))
     stream = read_topic_stream(spark, table_path(tables_dir, "raw_messages"), max_files_per_trigger=max_files_per_trigger)
-    valid = C.route_valid(C.check(stream.dropDuplicates(MESSAGE_KEY)), keep=("produced_at",), copies=False)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         done = [v for v in _versions_in_folder(spark, f"{out}/bronze") if v < batch_id]
@@ -277,11 +343,12 @@ def stream_bronze_upsert(
         current = None if catalog_table else spark.read.parquet(f"{out}/bronze/v={prev}")
         applied = spark.read.parquet(f"{out}/applied/v={prev}")
         order = ["produced_at", "partition_id", "offset_id"]
-        latest = latest_per_key(batch, ["regulation_id"], order)
+        valid = C.route_valid(C.check(batch.dropDuplicates(MESSAGE_KEY)), keep=("produced_at",), copies=False)
+        latest = latest_per_key(valid, ["regulation_id"], order)
         newer = (
             latest.join(applied.withColumnRenamed("produced_at", "_p").withColumnRenamed("partition_id", "_pi").withColumnRenamed("offset_id", "_o"), "regulation_id", "left")
             .filter(
-                F.col("_p").isNull()
+                F.col("_o").isNull()
                 | (F.struct("produced_at", "partition_id", "offset_id") > F.struct("_p", "_pi", "_o"))
             )
             .select(*latest.columns)
@@ -300,7 +367,7 @@ def stream_bronze_upsert(
         newer.unpersist()
 
     q = (
-        valid.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint or f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()

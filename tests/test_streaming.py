@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from curata.operators import contract as C
@@ -33,6 +34,31 @@ def test_stream_equals_batch_with_restart(spark, odd, scratch):
     assert dead.count() == batch_dead.count() and dead.exceptAll(batch_dead).count() == 0
 
 
+def test_late_copies_and_a_failed_batch(spark, scratch, monkeypatch):
+    # Made-up messages: the second file repeats two of the first and leaves a gap, which the third fills.
+    body = b'{"regulation_id": "H-1", "title": "Bells", "category": "Noise", "text": "Bells ring only at noon.", "effective_year": 2026, "status": "active"}'
+    src = os.path.join(scratch, "topic")
+    for offsets in ([0, 1, 2], [1, 2, 5, 6], [3, 4, 6]):
+        rows = [("rules", 0, o, None, None, body if o % 2 else b"{}") for o in offsets]
+        spark.createDataFrame(rows, S.TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    dead_letters, calls = C.route_dead_letters, []
+
+    def failing_once(checked):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("the second micro-batch fails after its valid records are written")
+        return dead_letters(checked)
+
+    monkeypatch.setattr(C, "route_dead_letters", failing_once)
+    with pytest.raises(Exception, match="second micro-batch"):
+        S.route_stream(spark, S.read_topic_stream(spark, src, max_files_per_trigger=1), out, checkpoint)
+    S.route_stream(spark, S.read_topic_stream(spark, src, max_files_per_trigger=1), out, checkpoint)
+    assert sorted(r.offset_id for r in spark.read.parquet(f"{out}/valid").collect()) == [1, 3, 5]
+    assert sorted(r.source_offset for r in spark.read.parquet(f"{out}/dead").collect()) == [0, 2, 4, 6]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/seen/v=2").collect()] == [("rules", 0, 0, 6)]
+
+
 def test_running_counts_match_batch(spark, small):
     counts = S.stream_route_counts(spark, small)
     total = counts.agg(F.sum("processed"), F.sum("valid"), F.sum("dlq")).first()
