@@ -21,7 +21,8 @@ from curata.session import materialize
 WORDS = r"[^\x20\x09-\x0D]+"
 BLOCK = 32
 MOST_COPIES = 3
-ITEM = "struct<doc_id:bigint,size:bigint,source_size:bigint,target:double,share:double>"
+COPY_STEP = 4096
+ITEM = "struct<doc_id:bigint,size:bigint,copy:bigint,source_size:bigint,target:double,share:double>"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -55,7 +56,7 @@ def _draw(*columns: Column) -> Column:
 
 
 def _with(item: Column, share: Column) -> Column:
-    return F.struct(*(item[f].alias(f) for f in ("doc_id", "size", "source_size", "target")), share.alias("share")).cast(ITEM)
+    return F.struct(*(item[f].alias(f) for f in ("doc_id", "size", "copy", "source_size", "target")), share.alias("share")).cast(ITEM)
 
 
 def _meet(one: Column, two: Column, level: int) -> Column:
@@ -63,7 +64,7 @@ def _meet(one: Column, two: Column, level: int) -> Column:
     p, q, a, b = one["share"], two["share"], one["size"], two["size"]
     up_room, down_room = F.struct((1 - p) * a, q * b), F.struct(p * a, (1 - q) * b)
     up, down = F.least(up_room["col1"], up_room["col2"]), F.least(down_room["col1"], down_room["col2"])
-    rise = _draw(one["doc_id"], two["doc_id"], F.lit(level)) * (up + down) < down
+    rise = _draw(one["doc_id"], one["copy"], two["doc_id"], two["copy"], F.lit(level)) * (up + down) < down
     one_up, one_down = _with(one, F.lit(1.0)), _with(one, F.lit(0.0))
     two_up, two_down = _with(two, F.lit(1.0)), _with(two, F.lit(0.0))
     return F.when(
@@ -78,12 +79,24 @@ def _meet(one: Column, two: Column, level: int) -> Column:
     )
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The same rows with a ``copy`` that tells equal ones apart, from 0.
+
+    Equal rows can stand for each other, so the result does not depend on their order.
+    Numbers are made in steps, which keeps arrays short however often a row occurs.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
+    steps = counted.withColumn("start", F.explode(F.expr(f"sequence(0L, n - 1, {COPY_STEP}L)")))
+    last = F.least(F.col("n"), F.col("start") + COPY_STEP) - 1
+    return steps.select(*rows.columns, F.explode(F.sequence("start", last)).alias("copy"))
+
+
 def _round_block(items: Column, level: int) -> Column:
     """All documents of a block, the one whose share may still be open first."""
     none = F.lit(None).cast(f"array<{ITEM}>")
 
     def step(done: Column, item: Column) -> Column:
-        rest = F.slice(done, 2, BLOCK * BLOCK)
+        rest = F.slice(done, F.lit(2), F.size(done))
         met = F.transform(F.array(_meet(done[0], item, level)), lambda pair: F.concat(F.array(pair[1], pair[0]), rest))[0]
         settled = (done[0]["share"] <= 0) | (done[0]["share"] >= 1)
         return F.when(done.isNull(), F.array(item)).when(settled, F.concat(F.array(item), done)).otherwise(met)
@@ -111,11 +124,11 @@ def mix_sources(
     sizes = documents.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"), size.alias("size")
     )
-    sizes = materialize(sizes, "sizes")
+    sizes = materialize(_numbered(sizes), "sizes")
     targets = materialize(source_targets(sizes, weights), "targets").withColumnRenamed("source", "name")
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     share = copies - F.floor(copies)
-    fields = ("doc_id", "size", "source_size", "target")
+    fields = ("doc_id", "size", "copy", "source_size", "target")
     joined = sizes.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
         "source", F.struct(*fields, F.when(F.col("size") > 0, share).otherwise(0.0).alias("share")).cast(ITEM).alias("item")
     )
@@ -127,7 +140,7 @@ def mix_sources(
         counts = left.groupBy(F.col("source").alias("name")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
         counts = materialize(counts, "blocks")
         most = counts.agg(F.max("blocks")).first()[0] or 0
-        block = F.pmod(F.xxhash64("item.doc_id", "item.size", F.lit(level)), F.col("blocks"))
+        block = F.pmod(F.xxhash64("item.doc_id", "item.size", "item.copy", F.lit(level)), F.col("blocks"))
         dealt = left.join(counts, F.col("source").eqNullSafe(F.col("name"))).withColumn("block", block)
         items = dealt.groupBy("source", "block").agg(F.sort_array(F.collect_list("item")).alias("items"))
         rounded = materialize(items.select("source", _round_block(F.col("items"), level).alias("items")), "rounded")
@@ -138,11 +151,11 @@ def mix_sources(
             break
         done.append(left.where(~is_open))
         left = left.where(is_open)
-    drawn = F.when(is_open, (_draw(F.col("item.doc_id"), F.lit(-1)) < F.col("item.share")).cast("double"))
+    drawn = F.when(is_open, (_draw(F.col("item.doc_id"), F.col("item.copy"), F.lit(-1)) < F.col("item.share")).cast("double"))
     done.append(left.withColumn("item", _with(F.col("item"), F.coalesce(drawn, F.col("item.share")))))
     rows = done[0]
     for more in done[1:]:
         rows = rows.unionByName(more)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     taken = ((whole + F.col("share").cast("long")) * F.col("size")).cast("long")
-    return rows.select("item.*").select(*fields, taken.alias("taken"))
+    return rows.select("item.*").select("doc_id", "size", "source_size", "target", taken.alias("taken"))

@@ -55,5 +55,12 @@ def test_expected_copies_do_not_depend_on_size(documents):
     assert all(abs(r.copies - 2 / 3) < 0.05 for r in mixed.collect())
 
 
+def test_repeated_rows_are_all_kept(documents):
+    rows = documents([(None, "w w")] * 1500, "a").unionByName(documents([(2, "w " * 3000)], "b"))
+    got = {r.doc_id: r for r in mix_sources(rows).groupBy("doc_id").agg(F.count("*").alias("n"), F.sum("taken").alias("taken")).collect()}
+    assert {i: r.n for i, r in got.items()} == {None: 1500, 2: 1}
+    assert abs(got[None].taken - 2000) <= 2
+
+
 def test_empty_table(documents):
     assert mix_sources(documents([])).count() == 0
