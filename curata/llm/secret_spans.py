@@ -22,13 +22,15 @@ _KEYWORD += "_?[kK][eE][yY]"
 ASSIGN = re.compile(rf"""({_KEYWORD})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 HEX = re.compile("[0-9a-f]{24,}")
+_NAME = "[A-Za-z0-9_-]"
+#: A name that holds a keyword anywhere (DB_PWD, aws_secret_access_key), and its value.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[ _-]?key)\b["']?"""
+    rf"""(?<!{_NAME})(?:{_NAME}*?api\x20key{_NAME}*+|(?={_NAME}*?(?:pass(?:word|wd|phrase|code|key|(?![a-z]))|pwd|secret|token|credential|api[_-]?key)){_NAME}*+)["']?"""
     r"""(?:[ \t]*(?:=>|[:=])[ \t]*|[ \t]+(?:is|was)[ \t]+)["'`]?([^\s"'`<>]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
 HINTS = ("passw", "secret", "token", "apikey", "api_key")
-MORE_HINTS = ("passphrase", "passcode", "pwd", "credential", "api key", "api-key")
+MORE_HINTS = ("pass", "pwd", "credential", "api key", "api-key")
 
 #: Words that guessers try first, most common first.
 COMMON_WORDS = (
