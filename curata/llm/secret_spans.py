@@ -3,14 +3,18 @@
 Three patterns find assigned secrets, access keys and long hexadecimal tokens.  Beyond
 those, whatever text puts in place of a credential ("the password is ...") is a secret if
 it takes many guesses.  The number of guesses is that of the cheapest way to put the value
-together from common words, dates, repeats, keyboard walks and characters tried one by
-one, found by dynamic programming over the value.
+together from words, dates, repeats, keyboard walks and characters tried one by
+one, found by dynamic programming over the value.  Words are those that guessers try first and then
+the most frequent ones of the corpus, so that ordinary sentences take few guesses.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,11 +47,58 @@ WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "0987654321", "abcd
 DATE = re.compile(r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01])|(?:0?[1-9]|[12]\d|3[01])[-/.](?:0?[1-9]|1[0-2])[-/.](?:19|20)?\d\d|(?:19|20)\d\d")
 LEET = str.maketrans("@430$517!", "aaeosslti")
 
-_words = {w: math.log10(i + 2) for i, w in reversed(list(enumerate(COMMON_WORDS)))}
-_word_lengths = sorted({len(w) for w in _words})
 _steps = {(a, b) for row in WALKS for line in (row, row[::-1]) for a, b in zip(line, line[1:], strict=False)}
 
 
+#: Words of the corpus that count as such: the most frequent ones that occur in a few texts.
+MOST_WORDS, LEAST_TEXTS = 50_000, 3
+WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]{3,24}(?![^\W\d_])")
+HELD_WORDS = 1 << 18
+
+
+@dataclass(frozen=True)
+class Dictionary:
+    """log10 of each word's rank, and the lengths that words have."""
+
+    costs: dict[str, float]
+    lengths: list[int]
+
+    @staticmethod
+    def of(words: Iterable[str]) -> Dictionary:
+        """COMMON_WORDS and then ``words``, the most frequent first."""
+        ranked = dict.fromkeys([*COMMON_WORDS, *words])
+        return Dictionary({w: math.log10(i + 2) for i, w in enumerate(ranked)}, sorted({len(w) for w in ranked}))
+
+
+COMMON = Dictionary.of(())
+
+
+def corpus_words(texts: DataFrame) -> list[str]:
+    """The MOST_WORDS words that occur in most texts, of a table whose only column is the text.
+
+    What stands in place of a credential is not counted, so that a secret does not become
+    a word by being there.
+    """
+
+    def count(batches):
+        seen = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                seen.update(set(WORD.findall(_without_values(text.as_py() or "").lower())))
+                if len(seen) >= HELD_WORDS:
+                    yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
+                    seen.clear()
+        yield pa.RecordBatch.from_pydict({"word": pa.array(seen, pa.string()), "n": pa.array(seen.values(), pa.int64())})
+
+    counted = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [r.word for r in counted.where(F.col("n") >= LEAST_TEXTS).orderBy(F.desc("n"), "word").limit(MOST_WORDS).collect()]
+
+
+def _without_values(text: str) -> str:
+    lower = text.lower()
+    return CONTEXT.sub(" ", text) if any(h in lower for h in (*HINTS, *MORE_HINTS)) else text
+
+
 def _character_cost(c: str) -> float:
     """log10 of the size of the set that a character is tried from."""
     if "0" <= c <= "9":
@@ -57,7 +108,7 @@ def _character_cost(c: str) -> float:
     return 1.52 if c < "\x80" else 2.0
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, words: Dictionary = COMMON) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` takes."""
     n = len(value)
     lower = value.lower() if len(value.lower()) == n else value
@@ -68,11 +119,11 @@ def guess_cost(value: str) -> float:
     for i in range(n):
         at = best[i]
         best[i + 1] = min(best[i + 1], at + _character_cost(value[i]))
-        for size in _word_lengths:
+        for size in words.lengths:
             if i + size > n:
                 break
             for text, more in ((lower, 0.0), (plain, 0.3)):
-                cost = _words.get(text[i : i + size])
+                cost = words.costs.get(text[i : i + size])
                 if cost is not None:
                     more += 0.3 if value[i : i + size] != lower[i : i + size] else 0.0
                     best[i + size] = min(best[i + size], at + cost + more)
@@ -99,7 +150,7 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None, least_cost: float = 8.0) -> list[tuple[int, int, int]]:
+def find_secrets(text: str | None, least_cost: float = 8.0, words: Dictionary = COMMON) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all secrets in code points, by start, then kind."""
     if not text:
         return []
@@ -114,7 +165,9 @@ def find_secrets(text: str | None, least_cost: float = 8.0) -> list[tuple[int, i
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
             end -= len(m[1]) - len(m[1].rstrip(".,;:!?)"))
-            if end - start >= 6 and not any(a < end and start < b for a, b in base) and guess_cost(text[start:end]) >= least_cost:
+            if end - start < 6 or any(a < end and start < b for a, b in base):
+                continue
+            if guess_cost(text[start:end], words) >= least_cost:
                 found.append((start, 3, end))
     return sorted(found)
 
@@ -125,15 +178,17 @@ def secret_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     Kinds are ``assign``, ``access``, ``hex`` and ``guess``; the last are values in the
     place of a credential that overlap none of the others and take at least
     ``10 ** least_cost`` guesses.  Null and empty texts have no spans.  Rows are searched
-    one by one, so repeated and null ids are kept; other columns are ignored.
+    one by one, so repeated and null ids are kept; other columns are ignored.  The texts
+    are read twice, first for their words (:func:`corpus_words`).
     """
+    words = Dictionary.of(corpus_words(documents.select(F.col(text_col))))
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def find(batches):
         for batch in batches:
             texts = batch.column(1)
             spans = [
-                [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_secrets(texts[i].as_py(), least_cost)]
+                [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_secrets(texts[i].as_py(), least_cost, words)]
                 for i in range(len(texts))
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(span))], ["doc_id", "spans"])
