@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.llm.alignment import align_tokenizers
 from curata.llm.byte_bpe import encode
 from curata.llm.class_lm import score_texts
 from curata.llm.exact_duplicates import exact_duplicates
 from curata.llm.mixture import mix_sources
 from curata.llm.near_duplicates import near_duplicates
 from curata.llm.neighbours import nearest_neighbours
+from curata.llm.packing import pack_documents
 from curata.llm.repeated_passages import repeated_passages
 from curata.llm.secret_spans import KINDS, secret_spans
 from curata.llm.toxicity import score_toxicity
@@ -116,3 +118,25 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_neighbours(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0).select(
         "query_id", "rank", "vec_id", "score"
     )
+
+
+def pack_training_sequences(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """All ``documents`` as pieces of training sequences of 2048 tokens.
+
+    ``tokenizer_path`` defaults to ``word_bpe_49k.json`` in the folder TOKENIZER_DIR.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = pack_documents(_read(spark, tables_dir, "documents"), path)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def align_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` align on all ``documents``.
+
+    ``tokenizer_dir`` has both files; it defaults to the folder TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokenizers(_read(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
