@@ -11,8 +11,10 @@ counts and numbers the pieces, and looks their places up in the plan.
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -106,6 +108,18 @@ def best_fit_decreasing(counts: dict[int, int], capacity: int) -> Plan:
     return Plan(*np.array(rows, np.int64).reshape(-1, 5).T)
 
 
+@lru_cache(1)
+def encoded_words(tokenizer_path: str) -> WordMemo:
+    """The ids of words, packed and kept by the Python worker."""
+    tokenizer = load_tokenizer(tokenizer_path)
+
+    def encode(words: list[str]):
+        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return (array("I", e.ids).tobytes() for e in found)
+
+    return WordMemo(encode)
+
+
 def tokenize_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Token ids of all documents in pieces of at most ``capacity``.
 
@@ -113,13 +127,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
     """
 
     def tokenize(batches):
-        tokenizer = load_tokenizer(tokenizer_path)
-
-        def encode(words: list[str]):
-            found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return (np.array(e.ids, "<u4").tobytes() for e in found)
-
-        memo, numbers, task = WordMemo(encode), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+        memo, numbers, task = encoded_words(tokenizer_path), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
         rows, size = [], 0
         for batch in batches:

@@ -30,12 +30,17 @@ def word_lists(text: str | None, slice_chars: int = SLICE_CHARS) -> Iterator[lis
         at = stop + 1
 
 
-class WordMemo(dict):
-    """Maps words to what ``compute`` gives for them; forgets all beyond ``limit`` words."""
+class WordMemo:
+    """Knows what ``compute`` gives for the words met lately, 1 to 2 times ``limit`` of them.
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 500_000):
-        super().__init__()
+    Words are kept in two generations.  When the newer one is full the older one is
+    forgotten, but for the words that were met again since.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 300_000):
         self.compute, self.limit = compute, limit
+        self.newer: dict = {}
+        self.older: dict = {}
 
     def of_texts(self, texts: Iterable[str | None], batch_words: int = 200_000) -> Iterator[list]:
         """For every text, the results of all its words in order.
@@ -43,34 +48,42 @@ class WordMemo(dict):
         New words are computed together for about ``batch_words`` words of text.
         """
         waiting, done, size = [], [], 0
+
+        def fill() -> None:
+            for (found, _), results in zip(waiting, self.of_lists([words for _, words in waiting]), strict=True):
+                found.extend(results)
+            waiting.clear()
+
         for text in texts:
             done.append([])
             for words in word_lists(text):
                 waiting.append((done[-1], words))
                 size += len(words)
                 if size >= batch_words:
-                    self._fill(waiting)
-                    waiting, size = [], 0
+                    fill()
+                    size = 0
             if not waiting:
                 yield from done
                 done = []
-        self._fill(waiting)
+        fill()
         yield from done
 
     def of_words(self, words: Collection[str]) -> list:
         """The result of each word."""
-        new = [w for w in dict.fromkeys(words) if w not in self]
-        if new and len(self) + len(new) > self.limit:
-            self.clear()
-            new = list(dict.fromkeys(words))
+        missing = [w for w in dict.fromkeys(words) if w not in self.newer]
+        if missing and len(self.newer) + len(missing) > self.limit:
+            self.newer, self.older = {}, self.newer
+            missing = list(dict.fromkeys(words))
+        self.newer |= {w: self.older[w] for w in missing if w in self.older}
+        new = [w for w in missing if w not in self.older]
         if new:
-            self.update(zip(new, self.compute(new), strict=True))
-        return list(map(self.__getitem__, words))
+            self.newer.update(zip(new, self.compute(new), strict=True))
+        return list(map(self.newer.__getitem__, words))
 
-    def _fill(self, waiting: list[tuple[list, list[str]]]) -> None:
-        self.of_words(set().union(*(words for _, words in waiting)))
-        for found, words in waiting:
-            found.extend(map(self.__getitem__, words))
+    def of_lists(self, lists: list[list[str]]) -> list[list]:
+        """The results of the words of each list."""
+        self.of_words(set().union(*lists))
+        return [list(map(self.newer.__getitem__, words)) for words in lists]
 
 
 def load_tokenizer(path: str):
