@@ -69,6 +69,27 @@ REGULATION_CONTRACT: tuple[FieldRule, ...] = (
 POSITION = ["topic", "partition_id", "offset_id"]
 
 
+def typed_errors(contract: tuple[FieldRule, ...] = REGULATION_CONTRACT) -> Column:
+    """The contract errors of a row whose columns have the fields' types, coded as for messages.
+
+    Such a row has every field, so a null is a value of the wrong type.
+    """
+    found = []
+    for rule in contract:
+        value, broken = F.col(rule.name), F.lit(False)
+        if rule.min_length is not None:
+            broken = code_points(value) < rule.min_length
+        if rule.allowed is not None:
+            broken = ~value.isin(*rule.allowed)
+        if rule.minimum is not None:
+            broken = broken | (value < rule.minimum)
+        if rule.maximum is not None:
+            broken = broken | (value > rule.maximum)
+        code = F.when(value.isNull(), "type").when(broken, F.lit(rule.rule_code))
+        found.append(F.when(code.isNotNull(), F.struct(F.lit(rule.name).alias("field"), code.alias("code"))))
+    return F.array_compact(F.array(*found))
+
+
 def _field_columns(rule: FieldRule) -> dict[str, Column]:
     """Stage columns for one field of the parsed value.
 

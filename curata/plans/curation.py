@@ -83,7 +83,7 @@ def bronze_table(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Whole bronze job: load landing records stamped with ``load_time`` as bronze
-    version 0, then upsert change set ``batch_id`` (default: the first) as version 1.
+    version 0, then upsert change set ``batch_id`` (default: the first reviewed one) as version 1.
 
     The change set's schema is checked against bronze before the upsert; a conflict or
     a schema mismatch fails the job and leaves version 0 as the bronze table.
@@ -91,9 +91,7 @@ def bronze_table(
     out = out_dir or fresh_dir(spark, "bronze")
     stamped = landing_records(spark, tables_dir).select(*RECORD_FIELDS).withColumn("ingested_at", _ts(load_time))
     bronze = _write_version(spark, stamped, f"{out}/v=0", fmt)
-    changes = _read(spark, tables_dir, "change_batches")
-    b = first_batch_id(changes) if batch_id is None else batch_id
-    source = change_set(changes, b)
+    source = change_sets(spark, tables_dir, batch_id)
     report = schema_report(bronze.schema, source.schema)
     if any(r["status"] not in ("ok", "filled_with_null") for r in report):
         raise SchemaMismatchError(report)

@@ -287,19 +287,24 @@ def build_search_index(spark: SparkSession, tables_dir: str, embedder=DEFAULT_EM
     """
     out = out_dir or fresh_dir(spark, "search-index")
     c = materialize(corpus(spark, tables_dir), "c")
-    chunks = materialize(text_index.chunk_sentences(c), "chunks")
-    index = text_index.build_keyword_index(chunks)
-    overwrite_table(chunks, f"{out}/chunks")
-    overwrite_table(vectors.chunk_vectors(chunks, embedder).select("chunk_id", "embedding"), f"{out}/vectors")
-    overwrite_table(index.postings, f"{out}/postings")
-    overwrite_table(index.terms, f"{out}/terms")
-    overwrite_table(text_index.stats_frame(spark, index.stats, c.count()), f"{out}/statistics")
-    overwrite_table(index.chunk_tokens.select("chunk_id", "n_tokens"), f"{out}/lengths")
-    overwrite_table(spark.createDataFrame([(embedder.name,)], "name STRING"), f"{out}/embedder")
+    write_search_index(index_corpus(c, embedder), c.count(), embedder, out)
     written, lengths = scan_table(spark, f"{out}/chunks"), scan_table(spark, f"{out}/lengths")
     return written.select("chunk_id", "source", "chunk_index").join(lengths, "chunk_id")
 
 
+def write_search_index(index: SearchIndex, n_regulations: int, embedder, out: str) -> None:
+    """Write the tables that :func:`load_search_index` reads."""
+    words = index.keyword
+    spark = words.chunks.sparkSession
+    overwrite_table(words.chunks, f"{out}/chunks")
+    overwrite_table(index.chunk_vectors.select("chunk_id", "embedding"), f"{out}/vectors")
+    overwrite_table(words.postings, f"{out}/postings")
+    overwrite_table(words.terms, f"{out}/terms")
+    overwrite_table(text_index.stats_frame(spark, words.stats, n_regulations), f"{out}/statistics")
+    overwrite_table(words.chunk_tokens.select("chunk_id", "n_tokens"), f"{out}/lengths")
+    overwrite_table(spark.createDataFrame([(embedder.name,)], "name STRING"), f"{out}/embedder")
+
+
 def answer_from_index(
     spark: SparkSession,
     tables_dir: str,
