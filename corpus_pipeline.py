@@ -1,8 +1,12 @@
 """Turn a folder's ``documents`` into a tokenized training mix.
 
 Each stage reads what the stage before it kept, as a table.  All but the last return the
-columns of ``documents``; ids are taken to be unique.  A document appears as often in the
-mix as it was drawn.
+columns of ``documents``.  A document appears as often in the mix as it was drawn.
+
+Stages tell rows apart by their place in the table, so that documents whose ids repeat or
+are missing stay documents of their own.  Null texts count as empty: they are not toxic,
+are copies of each other, have no near duplicates, and leave at the mix, which takes words.
+An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -29,23 +33,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.where(model.score(F.col("text")) < REJECTED_FROM)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number per row, ``_row``, which is the same in every read of a table."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of texts that are equal but for white space."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    dropped = exact_duplicates(rows, "_row").where("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    dropped = near_duplicates(rows, "_row").where("component_id != doc_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; those without words go."""
-    copies = mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("taken div size")).cast("int").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(docs.columns)
+    rows = numbered(docs)
+    copies = mix_sources(rows, "_row").where("taken > 0").select(F.col("doc_id").alias("_row"), F.expr("int(taken div size)").alias("_copies"))
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
