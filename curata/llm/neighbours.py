@@ -82,14 +82,18 @@ def _search(k: int):
             left, right = (_matrix(t["vector"].combine_chunks()) for t in (queries, candidates))
             left_norm, right_norm = np.sqrt((left**2).sum(axis=1)), np.sqrt((right**2).sum(axis=1))
             unit = (right / right_norm[:, None]).T
+            by_id = np.argsort(ids, kind="stable")
+            first = np.flatnonzero(np.diff(ids[by_id], prepend=ids[by_id[0]] - 1))  # each id's first vector
             for at in range(0, len(left), 512):
                 rough = left[at : at + 512] / left_norm[at : at + 512, None] @ unit
                 rough[own[at : at + 512, None] == ids] = -np.inf
-                last = np.partition(rough, -k, axis=1)[:, -k] if rough.shape[1] > k else np.full(len(rough), -2.0)
+                each = rough if len(first) == len(ids) else np.maximum.reduceat(rough[:, by_id], first, axis=1)
+                last = np.partition(each, -k, axis=1)[:, -k] if each.shape[1] > k else np.full(len(rough), -2.0)
                 for q, row in enumerate(rough, at):
                     near = np.flatnonzero(row >= max(last[q - at], -2.0) - 1e-9)
                     score = (right[near] * left[q]).sum(axis=1) / (left_norm[q] * right_norm[near])
-                    best = np.lexsort((ids[near], -score))[:k]
+                    best = np.lexsort((ids[near], -score))
+                    best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])[:k]]  # an id counts once
                     found[0].append(np.full(len(best), own[q]))
                     found[1].append(ids[near][best])
                     found[2].append(score[best])
@@ -126,7 +130,7 @@ def nearest_neighbours(
     kind = valid.select(*columns).schema["vector"].dataType.simpleString()
     schema = f"cell long, vec_id long, vector {kind}"
     same = Window.partitionBy("vector").orderBy("vec_id")
-    kept = valid.select(*columns).withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1).drop("n")
+    kept = valid.select(*columns).distinct().withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1).drop("n")
     index = materialize(kept.mapInArrow(_cells(tables, 1), schema), "cells")
     queries = materialize(valid.where(is_query).select(*columns), "queries")
 

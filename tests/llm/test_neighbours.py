@@ -52,5 +52,15 @@ def test_ties_and_unusable_vectors(vectors):
     assert got == want and len(got[56]) == 1
 
 
+def test_repeated_ids_leave_room_for_others(vectors):
+    rng = np.random.default_rng(2)
+    rows = [(1, [1, 2, 3])] * 7 + [(2, [1, 2, 3 + i / 1000]) for i in range(30)] + [(i, rng.normal(size=3).tolist()) for i in range(3, 12)]
+    got = result(nearest_neighbours(vectors([(0, [1, 2, 3]), *rows]), F.col("vec_id") == 0))[0]
+    best = {}
+    for i, score in brute_force([(0, [1, 2, 3]), *rows], {0}, 1000)[0]:
+        best[i] = max(score, best.get(i, -2))
+    assert got == sorted(best.items(), key=lambda pair: (-pair[1], pair[0]))[:5]
+
+
 def test_empty_table(vectors):
     assert nearest_neighbours(vectors([]), F.lit(True)).count() == 0
