@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.operators.text_index import B, K1, KeywordIndex
+from curata.session import materialize
+
+# Gains lie between 0 and K1 + 1; each unit is divided into this many blocks.
+BLOCKS_PER_GAIN = 16
+# Bounds give way by more than sums of the same parts in another order can differ.
+SLACK = 1e-8
 
 
 def question_terms(question_tokens: DataFrame) -> DataFrame:
@@ -17,25 +25,32 @@ def question_terms(question_tokens: DataFrame) -> DataFrame:
     )
 
 
-def term_contributions(index: KeywordIndex, qterms: DataFrame) -> DataFrame:
-    """``query_id, chunk_id, part``: each shared term's share of a BM25 score.
+def weighted_terms(index: KeywordIndex, qterms: DataFrame) -> DataFrame:
+    """``query_id, term, weight``: IDF times repetitions of each question term in the corpus.
 
-    The question batch's terms are joined to the term table, then to the postings.  Spark
-    broadcasts the batch if its measured size allows; then the postings are scanned once
-    without a shuffle and only the partial scores move.
+    Written as a table, so that Spark knows its size, broadcasts it if that allows, and
+    scans the postings in place.
     """
-    avgdl = index.stats.avgdl or 1.0
     weighted = qterms.join(index.terms.select("term", "idf"), "term")
-    joined = index.postings.join(weighted, "term")
+    return materialize(weighted.select("query_id", "term", (F.col("qtf") * F.col("idf")).alias("weight")), "question-terms")
+
+
+def saturated_postings(index: KeywordIndex) -> DataFrame:
+    """``chunk_id, term, gain``: what a term's weight is multiplied by in each chunk's score."""
     tf = F.col("tf").cast("double")
-    norm = F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * F.col("n_tokens") / F.lit(avgdl))
-    part = F.col("qtf") * F.col("idf") * tf * F.lit(K1 + 1.0) / (tf + norm)
-    return joined.select("query_id", "chunk_id", part.alias("part"))
+    norm = F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * F.col("n_tokens") / F.lit(index.stats.avgdl or 1.0))
+    return index.postings.select("chunk_id", "term", (tf * F.lit(K1 + 1.0) / (tf + norm)).alias("gain"))
+
+
+def term_contributions(index: KeywordIndex, weighted: DataFrame) -> DataFrame:
+    """``query_id, chunk_id, part``: each shared term's share of a BM25 score."""
+    joined = saturated_postings(index).join(weighted, "term")
+    return joined.select("query_id", "chunk_id", (F.col("weight") * F.col("gain")).alias("part"))
 
 
 def bm25_scores(index: KeywordIndex, question_tokens: DataFrame) -> DataFrame:
     """``query_id, chunk_id, score`` for every chunk sharing at least one word with a question."""
-    parts = term_contributions(index, question_terms(question_tokens))
+    parts = term_contributions(index, weighted_terms(index, question_terms(question_tokens)))
     return parts.groupBy("query_id", "chunk_id").agg(F.sum("part").alias("score"))
 
 
@@ -56,14 +71,14 @@ def zero_padding(questions: DataFrame, chunks: DataFrame, pool_size: int) -> Dat
     return ranks.join(pool, "pool_rank").select("query_id", "chunk_id")
 
 
-def rank_topk(candidates: DataFrame, k: int, score: str = "score") -> DataFrame:
-    """``query_id, rank, chunk_id, score``: the ``k`` best candidates per question, ties by
+def rank_topk(candidates: DataFrame, k: int, score: str = "score", more: Sequence[str] = ()) -> DataFrame:
+    """``query_id, rank, chunk_id, score`` and ``more`` columns: the ``k`` best candidates per question, ties by
     chunk id; Spark limits each partition to ``k`` rows per question before the shuffle."""
     w = Window.partitionBy("query_id").orderBy(F.col(score).desc(), F.col("chunk_id"))
     return (
         candidates.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
-        .select("query_id", F.col("rank").cast("int"), "chunk_id", score)
+        .select("query_id", F.col("rank").cast("int"), "chunk_id", score, *more)
     )
 
 
@@ -96,24 +111,91 @@ def padded_topk(
     )
 
 
+def search_bounds(postings: DataFrame, weighted: DataFrame, k: int) -> DataFrame:
+    """How far each question must look into the postings of each of its terms.
+
+    Postings form blocks of a term's chunks with about the same gain; a block is known by
+    its smallest and greatest gain and its size.  If ``k`` chunks of one term alone score
+    ``reach``, no chunk under ``reach`` is among the ``k`` best.  Hence, per question:
+
+    - Its weakest terms, whose greatest parts add up to less than ``reach``, are not
+      ``leading``: a chunk that holds none but these is out.
+    - A chunk is also out if its part for a term is so small that ``reach`` is missed even
+      with the greatest parts of all other terms.  ``least_block`` is the first block to read.
+
+    Returns ``query_id, term, weight, leading, least_block, reach`` and ``rest``, the most
+    that terms which are not leading can add.
+    """
+    asked = postings.join(weighted.select("term").distinct(), "term", "left_semi")
+    blocks = asked.groupBy("term", "block").agg(F.count("*").alias("n"), F.min("gain").alias("least"), F.max("gain").alias("most"))
+    held = F.sum("n").over(Window.partitionBy("term").orderBy(F.desc("block")))
+    terms = (
+        blocks.withColumn("kth", F.when(held >= k, F.col("least")))
+        .groupBy("term")
+        .agg(F.max("most").alias("most"), F.max("kth").alias("kth"))
+    )
+    question = Window.partitionBy("query_id")
+    weakest_first = question.orderBy("most_part", "term").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bounds = (
+        weighted.join(terms, "term")
+        .withColumn("most_part", F.col("weight") * F.col("most"))
+        .withColumn("reach", F.coalesce(F.max(F.col("weight") * F.col("kth")).over(question), F.lit(0.0)) - SLACK)
+        .withColumn("others", F.sum("most_part").over(question) - F.col("most_part"))
+        .withColumn("up_to_here", F.sum("most_part").over(weakest_first))
+        .withColumn("leading", F.col("up_to_here") >= F.col("reach"))
+        .withColumn("rest", F.coalesce(F.max(F.when(~F.col("leading"), F.col("up_to_here"))).over(question), F.lit(0.0)))
+    )
+    least = F.floor((F.col("reach") - F.col("others")) / F.col("weight") * BLOCKS_PER_GAIN)
+    return bounds.select("query_id", "term", "weight", "leading", least.alias("least_block"), "reach", "rest")
+
+
+def promising_scores(index: KeywordIndex, weighted: DataFrame, k: int) -> DataFrame:
+    """``query_id, chunk_id, part``: what adds up to the scores of all chunks that can be
+    among a question's ``k`` best; chunks that can't are missing or fall short of their score.
+
+    All weights must be above 0.  Frequent words are looked up for promising chunks only.
+    """
+    postings = saturated_postings(index).withColumn("block", F.floor(F.col("gain") * BLOCKS_PER_GAIN))
+    bounds = materialize(search_bounds(postings, weighted, k), "search-bounds")
+    led = postings.join(bounds.where("leading").withColumnRenamed("term", "led_by"), F.expr("term = led_by and block >= least_block"))
+    promising = (
+        led.groupBy("query_id", "chunk_id")
+        .agg(F.sum(F.col("weight") * F.col("gain")).alias("part"), F.first("reach").alias("reach"), F.first("rest").alias("rest"))
+        .where(F.col("part") + F.col("rest") >= F.col("reach"))
+    )
+    promising = materialize(promising.select("query_id", "chunk_id", "part", "rest"), "promising")
+    # The k-th best sum so far is a closer bound than one term gave.
+    kth = rank_topk(promising, k, "part").where(F.col("rank") == k).select("query_id", (F.col("part") - SLACK).alias("reach"))
+    promising = promising.join(kth, "query_id", "left").where("reach is null or part + rest >= reach").select("query_id", "chunk_id", "part")
+    others = bounds.where("not leading").select("query_id", "term", "weight")
+    frequent = postings.join(others.select("term").distinct(), "term", "left_semi")
+    more = promising.select("query_id", "chunk_id").join(others, "query_id").join(frequent, ["chunk_id", "term"])
+    return promising.unionByName(more.select("query_id", "chunk_id", (F.col("weight") * F.col("gain")).alias("part")))
+
+
 def keyword_topk(index: KeywordIndex, question_tokens: DataFrame, k: int = 5) -> DataFrame:
     """``query_id, rank, chunk_id, score``: the ``k`` best chunks by BM25, zero scores included.
 
-    Ties go to the smaller chunk id.  Scores are negative only when the IDF floor is;
-    then the padding pool grows by the largest number of negative scores of a question.
-    Term contributions and padding are summed in one aggregation.
+    Scores that agree to nine decimals are ties, which go to the smaller chunk id.  Only
+    chunks that can be among the best are scored (:func:`search_bounds`), unless the IDF
+    floor is negative.  Then a bound says nothing, all scores are needed, and the padding
+    pool grows by the largest number of negative scores of a question.
     """
-    parts = term_contributions(index, question_terms(question_tokens))
+    weighted = weighted_terms(index, question_terms(question_tokens))
     pool = k
     floor = index.stats.idf_floor
     if floor is not None and floor < 0:
+        parts = term_contributions(index, weighted)
         scores = parts.groupBy("query_id", "chunk_id").agg(F.sum("part").alias("score"))
         neg = scores.filter(F.col("score") < 0).groupBy("query_id").count().agg(F.max("count")).first()[0]
         pool = k + int(neg or 0)
+    else:
+        parts = promising_scores(index, weighted.where("weight > 0"), k)
     # Padding rows add 0 to a chunk's sum, so one aggregation scores and pads.
     padding = zero_padding(question_tokens.select("query_id"), index.chunks, pool).withColumn("part", F.lit(0.0))
     summed = parts.unionByName(padding).groupBy("query_id", "chunk_id").agg(F.sum("part").alias("score"))
-    return rank_topk(summed, k)
+    ranked = rank_topk(summed.withColumn("rounded", F.round("score", 9)), k, "rounded", ["score"])
+    return ranked.select("query_id", "rank", "chunk_id", "score")
 
 
 def token_cosine_topk(index: KeywordIndex, question_tokens: DataFrame, k: int = 5) -> DataFrame:

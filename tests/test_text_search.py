@@ -121,6 +121,29 @@ def test_bm25_matches_brute_force(spark, small):
         assert [c for _, c, _ in sorted(by_q[qid])] == [c for _, c in ranked]
 
 
+def test_bounds_keep_the_best_chunks_and_skip_most_others(spark):
+    # Invented rules: one common word everywhere, one rare word in a few, repeated texts that tie.
+    words = ["oven", "gate", "roof", "lamp", "desk", "bell", "pipe", "sofa"]
+    rows = [
+        (f"R{i:03}", "t", "c", " ".join(["rule"] * (1 + i % 3) + [words[i % 8], words[i // 8 % 8]] + ["siren"] * (i % 40 == 7)))
+        for i in range(400)
+    ]
+    corpus = spark.createDataFrame(rows, "regulation_id STRING, title STRING, category STRING, text STRING")
+    index = text_index.build_keyword_index(text_index.chunk_sentences(corpus))
+    asked = [(1, "rule siren"), (2, "rule oven gate gate"), (3, "siren bell"), (4, "rule"), (5, "nothing here"), (6, None)]
+    qt = text_index.tokenize(spark.createDataFrame(asked, "query_id BIGINT, question STRING"), "query_id", "question")
+    scores = {(r.query_id, r.chunk_id): round(r.score, 9) for r in keyword.bm25_scores(index, qt).collect()}
+    chunks = [r.chunk_id for r in index.chunks.collect()]
+    for k in (1, 5, 30):
+        got = {}
+        for r in keyword.keyword_topk(index, qt, k).orderBy("rank").collect():
+            got.setdefault(r.query_id, []).append((-round(r.score, 9), r.chunk_id))
+        for query, _ in asked:
+            assert got[query] == sorted((-scores.get((query, c), 0.0), c) for c in chunks)[:k]
+    weighted = keyword.weighted_terms(index, keyword.question_terms(qt.where("query_id = 1")))
+    assert keyword.promising_scores(index, weighted, 5).count() < keyword.term_contributions(index, weighted).count() / 10
+
+
 def test_rrf_tie_order(spark):
     v = spark.createDataFrame([(1, 1, "D"), (1, 2, "C"), (1, 3, "A")], "query_id INT, rank INT, chunk_id STRING")
     k = spark.createDataFrame([(1, 1, "A"), (1, 2, "B"), (1, 3, "D")], "query_id INT, rank INT, chunk_id STRING")
