@@ -145,16 +145,18 @@ def change_set_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_enforced_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the landing records, stamped, to a copy of bronze only if their columns fit.
+    """Append the landing records, stamped, to the files of ``out_dir`` only if their columns fit bronze.
 
-    Returns the per-column report (``column_name, table_type, batch_type, status``) with
-    ``accepted`` telling whether the batch was appended; a refused batch writes nothing.
+    Bronze itself is not read beyond its schema.  Without ``out_dir`` the rows go to a new
+    folder, which is read along with bronze.  Returns the per-column report
+    (``column_name, table_type, batch_type, status``) with ``accepted`` telling whether the
+    batch was appended; a refused batch writes nothing.
     """
     out = out_dir or fresh_dir(spark, "bronze-append")
-    bronze = _write_version(spark, _read(spark, tables_dir, "bronze_regulations"), f"{out}/table")
+    bronze = _read(spark, tables_dir, "bronze_regulations")
     batch = landing_records(spark, tables_dir).select(*RECORD_FIELDS).withColumn("ingested_at", _ts(DEFAULT_LOAD_TIME))
     try:
-        append_enforced(batch, bronze.schema, f"{out}/table")
+        append_enforced(batch, bronze.schema, out)
         accepted = True
         report = schema_report(bronze.schema, batch.schema)
     except SchemaMismatchError as err:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from curata.functions import json_values as J
 from curata.functions.text import strip_whitespace
 from curata.schemas import RECORD_SCHEMA
+from curata.session import materialize
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -53,8 +54,7 @@ def scan_landing_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
     Other columns of ``lines`` (such as file name and line number) are kept in front.
     """
-    parsed = parse_lines(lines, line).cache()
-    if parsed.filter(F.col("_bad")).limit(1).count() > 0:
-        parsed.unpersist()
+    parsed = materialize(parse_lines(lines, line), "landing")
+    if not parsed.filter("_bad").isEmpty():
         raise LandingFormatError("a landing line is not a complete six-field record")
     return parsed.drop("_bad")

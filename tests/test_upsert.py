@@ -106,6 +106,23 @@ def test_batches_match_sequential(spark, which, odd, small):
     assert sorted({r.batch_id for r in result.refused.collect()}) == refused
 
 
+def test_sets_that_depend_on_each_other(spark):
+    # Invented sets: each repeats the key that the one before it brings, so every second one is
+    # refused; all of them repeat "HOT", which only the first can insert.
+    schema = "batch_id BIGINT, regulation_id STRING, title STRING, category STRING, text STRING, effective_year INT, status STRING"
+    row = lambda b, key: (b, key, f"t{b}", "c", "x", 2026, "active")
+    chain = [row(b, key) for b in range(1, 7) for key in (f"K{b}", f"K{b - 1}", f"K{b - 1}")]
+    hot = [row(b, "HOT") for b in range(10, 60) for _ in range(2)] + [row(60, None), row(60, None)]
+    changes = spark.createDataFrame(chain + hot, schema)
+    target = spark.createDataFrame([], schema.split(", ", 1)[1]).withColumn("ingested_at", F.lit(OLD).cast("timestamp"))
+    result = apply_change_batches(target, changes, F.lit(NEW))
+    expected, refused = _sequential([], [r.asDict() for r in changes.collect()], None)
+    assert refused == [2, 4, 6, *range(11, 60)]
+    assert sorted({r.batch_id for r in result.refused.collect()}) == refused
+    got = [tuple(r)[:6] for r in result.table.collect()]
+    assert sorted(got, key=str) == sorted((tuple(r)[:6] for r in expected), key=str)
+
+
 def test_batch_conflicts_counts(spark, small):
     target = spark.read.parquet(small + "/bronze_regulations.parquet")
     changes = spark.read.parquet(small + "/change_batches.parquet")
@@ -132,3 +149,31 @@ def test_first_reviewed_set_is_upserted(spark, small):
     merged = curation.merge_upsert(spark, small)
     known = {r.regulation_id for r in bronze.select("regulation_id").collect()}
     assert keys and merged.count() == bronze.count() + len(keys - known)
+
+
+def test_landing_records_are_appended_beside_bronze(spark, small, scratch):
+    from curata.plans import curation
+
+    report = curation.schema_enforced_append(spark, small, f"{scratch}/added").collect()
+    bronze = spark.read.parquet(small + "/bronze_regulations.parquet")
+    assert [(r.column_name, r.status, r.accepted) for r in report] == [(c, "ok", True) for c in bronze.columns]
+    added = spark.read.parquet(f"{scratch}/added")
+    assert added.columns == bronze.columns
+    assert added.count() == curation.scan_landing(spark, small).count() > 0
+
+
+def test_bronze_job_upserts_a_clean_set_and_refuses_a_conflicting_one(spark, scratch):
+    from curata.plans import curation
+
+    # Invented landing lines and change sets: set 1 is clean, set 2 names H-1 twice.
+    line = '{"regulation_id": "%s", "title": "Quiet", "category": "Noise", "text": "Music stops at ten.", "effective_year": 2026, "status": "active"}'
+    lines = [("a.jsonl", 0, line % "H-1"), ("a.jsonl", 1, " "), ("a.jsonl", 2, line % "H-2"), ("a.jsonl", 3, line % "H-2")]
+    spark.createDataFrame(lines, "file_name STRING, line_no BIGINT, line STRING").write.parquet(f"{scratch}/landing_lines.parquet")
+    schema = "batch_id BIGINT, regulation_id STRING, title STRING, category STRING, text STRING, effective_year INT, status STRING"
+    row = lambda b, key: (b, key, "new", "c", "x", 2027, "active")
+    spark.createDataFrame([row(1, "H-2"), row(1, "H-3")], schema).write.parquet(f"{scratch}/reviewed_changes.parquet")
+    spark.createDataFrame([row(2, "H-1"), row(2, "H-1")], schema).write.parquet(f"{scratch}/change_batches.parquet")
+    got = curation.bronze_table(spark, scratch).collect()
+    assert sorted((r.regulation_id, r.title) for r in got) == [("H-1", "Quiet"), ("H-2", "new"), ("H-2", "new"), ("H-3", "new")]
+    with pytest.raises(MergeConflictError, match="'H-1'$"):
+        curation.bronze_table(spark, scratch, batch_id=2)
