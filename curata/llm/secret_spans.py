@@ -17,9 +17,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curata.session import materialize
+
 KINDS = ("assign", "access", "hex", "guess")
 _KEYWORD = "|".join("".join(f"[{c}{c.upper()}]" for c in w) for w in ("password", "passwd", "secret", "token", "api"))
 _KEYWORD += "_?[kK][eE][yY]"
@@ -50,7 +52,7 @@ LEET = str.maketrans("@430$517!", "aaeosslti")
 _steps = {(a, b) for row in WALKS for line in (row, row[::-1]) for a, b in zip(line, line[1:], strict=False)}
 
 
-#: Words of the corpus that count as such: the most frequent ones that occur in a few texts.
+#: Defaults for the words of the corpus that count as such: how many, and in how many texts they occur.
 MOST_WORDS, LEAST_TEXTS = 50_000, 3
 WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]{3,24}(?![^\W\d_])")
 HELD_WORDS = 1 << 18
@@ -73,8 +75,12 @@ class Dictionary:
 COMMON = Dictionary.of(())
 
 
-def corpus_words(texts: DataFrame) -> list[str]:
-    """The MOST_WORDS words that occur in most texts, of a table whose only column is the text.
+def corpus_words(texts: DataFrame, most: int = MOST_WORDS, least_texts: int = LEAST_TEXTS) -> list[str]:
+    """Up to ``most`` words that occur in most texts, of a table whose only column is the text.
+
+    Words of the same frequency are all taken or all left out.  The executors pick the
+    words, so that no more than ``most`` of them reach the driver.  Rarer words take more
+    guesses, as if they were spelled out; so do all that occur in fewer than ``least_texts``.
 
     What stands in place of a credential is not counted, so that a secret does not become
     a word by being there.
@@ -91,7 +97,15 @@ def corpus_words(texts: DataFrame) -> list[str]:
         yield pa.RecordBatch.from_pydict({"word": pa.array(seen, pa.string()), "n": pa.array(seen.values(), pa.int64())})
 
     counted = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counted.where(F.col("n") >= LEAST_TEXTS).orderBy(F.desc("n"), "word").limit(MOST_WORDS).collect()]
+    counted = materialize(counted.where(F.col("n") >= least_texts), "words")
+    magnitude = F.floor(F.log2("n") * 64)
+    held = Window.orderBy(F.desc("magnitude"))  # a few thousand rows, however large the corpus is
+    sizes = counted.groupBy(magnitude.alias("magnitude")).agg(F.count("*").alias("words"))
+    fits = sizes.withColumn("words", F.sum("words").over(held)).where(F.col("words") <= most)
+    least = fits.agg(F.min("magnitude")).first()[0]
+    if least is None:
+        return []
+    return [r.word for r in sorted(counted.where(magnitude >= least).collect(), key=lambda r: (-r.n, r.word))]
 
 
 def _without_values(text: str) -> str:
@@ -108,16 +122,24 @@ def _character_cost(c: str) -> float:
     return 1.52 if c < "\x80" else 2.0
 
 
-def guess_cost(value: str, words: Dictionary = COMMON) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` takes."""
+def guess_cost(value: str, words: Dictionary = COMMON, enough: float = math.inf) -> float:
+    """log10 of the guesses that the cheapest segmentation of ``value`` takes.
+
+    A long value ends early once every way to go on costs ``enough``, which is then returned.
+    """
     n = len(value)
     lower = value.lower() if len(value.lower()) == n else value
     plain = lower.translate(LEET)
     dates = {m.start(): m.end() for m in DATE.finditer(value)}
     best = [0.0] + [math.inf] * n
     run = walk = 0
+    check = 64
     for i in range(n):
         at = best[i]
+        if i == check:  # every segmentation has a part that ends here or later
+            if min(best[i:]) >= enough:
+                return enough
+            check *= 2
         best[i + 1] = min(best[i + 1], at + _character_cost(value[i]))
         for size in words.lengths:
             if i + size > n:
@@ -167,21 +189,29 @@ def find_secrets(text: str | None, least_cost: float = 8.0, words: Dictionary =
             end -= len(m[1]) - len(m[1].rstrip(".,;:!?)"))
             if end - start < 6 or any(a < end and start < b for a, b in base):
                 continue
-            if guess_cost(text[start:end], words) >= least_cost:
+            if guess_cost(text[start:end], words, least_cost) >= least_cost:
                 found.append((start, 3, end))
     return sorted(found)
 
 
-def secret_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_cost: float = 8.0) -> DataFrame:
+def secret_spans(
+    documents: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    least_cost: float = 8.0,
+    most_words: int = MOST_WORDS,
+    least_texts: int = LEAST_TEXTS,
+) -> DataFrame:
     """``doc_id`` and ``spans`` (array of ``kind``, ``start`` and ``end`` in code points) of every text.
 
     Kinds are ``assign``, ``access``, ``hex`` and ``guess``; the last are values in the
     place of a credential that overlap none of the others and take at least
     ``10 ** least_cost`` guesses.  Null and empty texts have no spans.  Rows are searched
     one by one, so repeated and null ids are kept; other columns are ignored.  The texts
-    are read twice, first for their words (:func:`corpus_words`).
+    are read twice, first for their words (:func:`corpus_words`, which takes ``most_words``
+    and ``least_texts``).
     """
-    words = Dictionary.of(corpus_words(documents.select(F.col(text_col))))
+    words = Dictionary.of(corpus_words(documents.select(F.col(text_col)), most_words, least_texts))
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def find(batches):
