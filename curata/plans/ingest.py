@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from curata.functions import json_values as J
 from curata.operators import contract as C
 from curata.operators.history import version_history
+from curata.operators.redrive import FIELDS, redrive
 from curata.schemas import VALUE_FIELDS
-from curata.session import configure, fresh_dir, table_path
+from curata.session import configure, fresh_dir, materialize, table_path
 from curata.sources import drops
 from curata.sources.messages import publish, read_topic
 
@@ -187,6 +188,34 @@ def validate_route_messages(
     return spark.createDataFrame([counts], "processed BIGINT, valid BIGINT, dlq BIGINT")
 
 
+def redrive_dead_letters(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    topic_format: str = "text",
+    topic_options: dict[str, str] | None = None,
+    valid_topic: str = "regs.valid",
+    dead_letter_topic: str = "regs.dlq",
+) -> DataFrame:
+    """Whole repair job: mend dead letters with a harmless defect and send on those that then pass.
+
+    Mended records go to the valid topic unless a newer version of their regulation was
+    valid; what still fails goes back to the dead-letter topic with its reasons.  Both are
+    folders under ``out_dir`` by default, Kafka topics with ``topic_format="kafka"``.
+    Returns every mended record with its place and whether it is ``superseded``.
+    """
+    out = out_dir or fresh_dir(spark, "redrive")
+    done = redrive(checked_messages(spark, tables_dir))
+    mended = materialize(done.mended, "mended")
+    line = lambda rows, *columns: rows.select(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("value"))
+    for topic, lines in (
+        (valid_topic, line(mended.where("not superseded"), *FIELDS)),
+        (dead_letter_topic, line(done.rejected, *done.rejected.columns)),
+    ):
+        publish(lines, topic if topic_format == "kafka" else f"{out}/{topic}", topic_format, topic_options)
+    return mended
+
+
 def source_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dropped file: one JSON array or not, with element and object counts."""
     configure(spark)
