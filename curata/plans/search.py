@@ -267,7 +267,8 @@ def hybrid_search(
 ) -> DataFrame:
     """Whole search job: write the chunk and vector index and the answers (JSON lines).
 
-    With the result of a quality gate that failed, it raises and writes nothing.
+    With the result of a quality gate that failed, it raises and writes nothing.  Without
+    one it searches whatever silver holds; ``gated_run`` is the job that enforces the gate.
     """
     if gate:
         gate.enforce()
