@@ -179,3 +179,18 @@ def test_corpus_chunks_match_python(spark, small):
     for rid, pieces in got.items():
         for i, piece in pieces.items():
             assert tokens[f"{rid}_chunk_{i}"] == py_tokens(piece)
+
+
+def _search(spark, texts, question):
+    rows = [(f"R{i:03}", "t", "c", text) for i, text in enumerate(texts)]
+    corpus = spark.createDataFrame(rows, "regulation_id STRING, title STRING, category STRING, text STRING")
+    index = text_index.build_keyword_index(text_index.chunk_sentences(corpus))
+    asked = spark.createDataFrame([(1, question)], "query_id BIGINT, question STRING")
+    return index, text_index.tokenize(asked, "query_id", "question")
+
+
+def test_common_words_leave_only_the_best_chunks(spark):
+    # Invented rules that all hold the word asked for.
+    index, qt = _search(spark, ["rule " * (1 + i % 3) + f"w{i}" for i in range(300)], "rule")
+    weighted = keyword.weighted_terms(index, keyword.question_terms(qt))
+    assert keyword.promising_scores(index, weighted, 5).count() == 5
