@@ -194,3 +194,10 @@ def test_common_words_leave_only_the_best_chunks(spark):
     index, qt = _search(spark, ["rule " * (1 + i % 3) + f"w{i}" for i in range(300)], "rule")
     weighted = keyword.weighted_terms(index, keyword.question_terms(qt))
     assert keyword.promising_scores(index, weighted, 5).count() == 5
+
+
+def test_parallel_token_counts_tie_by_chunk_id(spark):
+    # Invented texts with the same mix of words at different lengths: all cosines are equal.
+    index, qt = _search(spark, [("oven " * n + "gate " * n).strip() for n in (7, 3, 1, 6, 5, 2, 9, 10, 11)], "oven")
+    top = keyword.token_cosine_topk(index, qt, 4).orderBy("rank").collect()
+    assert [r.chunk_id for r in top] == [f"R{i:03}_chunk_0" for i in range(4)]
