@@ -198,6 +198,8 @@ def test_common_words_leave_only_the_best_chunks(spark):
 
 def test_parallel_token_counts_tie_by_chunk_id(spark):
     # Invented texts with the same mix of words at different lengths: all cosines are equal.
-    index, qt = _search(spark, [("oven " * n + "gate " * n).strip() for n in (7, 3, 1, 6, 5, 2, 9, 10, 11)], "oven")
-    top = keyword.token_cosine_topk(index, qt, 4).orderBy("rank").collect()
+    index, qt = _search(spark, [("oven " * n + "gate " * n).strip() for n in (8, 1, 4, 2, 16, 32)], "oven")
+    found = keyword.token_cosine_topk(index, qt, 4)
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()  # no row per pair
+    top = found.orderBy("rank").collect()
     assert [r.chunk_id for r in top] == [f"R{i:03}_chunk_0" for i in range(4)]
