@@ -203,3 +203,10 @@ def test_parallel_token_counts_tie_by_chunk_id(spark):
     assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()  # no row per pair
     top = found.orderBy("rank").collect()
     assert [r.chunk_id for r in top] == [f"R{i:03}_chunk_0" for i in range(4)]
+
+
+def test_scores_are_summed_where_the_chunks_are(spark):
+    index, qt = _search(spark, [f"oven gate w{i}" for i in range(20)], "oven gate")
+    scores = keyword.bm25_scores(index, qt)
+    assert "hashpartitioning(query_id" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert scores.count() == 20
