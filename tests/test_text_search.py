@@ -3,7 +3,7 @@
 import math
 import unicodedata
 
-from curata.operators import fusion, keyword, text_index
+from curata.operators import fusion, keyword, text_index, vectors
 
 
 def py_sentences(text):
@@ -210,3 +210,34 @@ def test_scores_are_summed_where_the_chunks_are(spark):
     scores = keyword.bm25_scores(index, qt)
     assert "hashpartitioning(query_id" not in scores._jdf.queryExecution().executedPlan().toString()
     assert scores.count() == 20
+
+
+def test_blocks_meet_in_many_partitions(spark, monkeypatch):
+    # Invented rules in several blocks; small partitions are not merged, so blocks must be dealt alike.
+    monkeypatch.setattr(keyword, "LEAST_CHUNKS", 10)
+    monkeypatch.setattr(vectors, "LEAST_BLOCK_ROWS", 10)
+    index, qt = _search(spark, [f"oven w{i} " + "gate " * (i % 7) for i in range(60)], "oven gate")
+    rows = spark.range(60).selectExpr("id AS qid", "array(float(id)) AS vec")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.chunk_id, round(r.score, 9)) for r in keyword.keyword_topk(index, qt, 9).collect()}
+        near = vectors.nearest_neighbours(rows, rows.withColumnRenamed("qid", "cid"), k=1, exclude_self=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    scores = sorted((-round(r.score, 9), r.chunk_id) for r in keyword.bm25_scores(index, qt).collect())
+    assert got == {(c, -s) for s, c in scores[:9]}
+    assert {(r.qid, r.cid) for r in near} == {(i, max(i - 1, 0) or int(i == 0)) if i != 1 else (1, 0) for i in range(60)}
+
+
+def test_postings_are_counted_where_the_chunks_are(spark):
+    tokens = spark.createDataFrame([("a", ["oven", "gate", "oven"], 3), ("b", [], 0)], "chunk_id STRING, tokens ARRAY<STRING>, n_tokens INT")
+    posted = text_index.postings(tokens)
+    assert "Exchange" not in posted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, posted.collect())) == [("a", "gate", 1, 3), ("a", "oven", 2, 3)]
+
+
+def test_answers_join_stored_hits(spark, small):
+    from curata.plans import search
+
+    for query in (search.attach_chunk_metadata,):
+        assert "CoGroups" not in query(spark, small)._jdf.queryExecution().executedPlan().toString()
