@@ -239,5 +239,5 @@ def test_postings_are_counted_where_the_chunks_are(spark):
 def test_answers_join_stored_hits(spark, small):
     from curata.plans import search
 
-    for query in (search.attach_chunk_metadata, search.keyword_answers):
+    for query in (search.attach_chunk_metadata, search.keyword_answers, search.grounded_answers):
         assert "CoGroups" not in query(spark, small)._jdf.queryExecution().executedPlan().toString()
