@@ -241,3 +241,18 @@ def test_answers_join_stored_hits(spark, small):
 
     for query in (search.attach_chunk_metadata, search.keyword_answers, search.grounded_answers):
         assert "CoGroups" not in query(spark, small)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reranking_leaves_other_chunks_in_place(spark, scratch):
+    # Invented texts: too many chunks to send around, but few candidates.
+    spark.range(4000).selectExpr("string(id) AS chunk_id", "sha2(string(id), 256) AS text").write.parquet(f"{scratch}/chunks")
+    spark.range(50).selectExpr("id AS query_id", "string(id) AS chunk_id", "1 AS fused_rank").write.parquet(f"{scratch}/fused")
+    spark.range(50).selectExpr("id AS query_id", "'oven' AS question").write.parquet(f"{scratch}/questions")
+    fused, questions, chunks = (spark.read.parquet(f"{scratch}/{name}") for name in ("fused", "questions", "chunks"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")
+    try:
+        best = fusion.rerank_topk(fused, questions, chunks, fusion.TokenOverlapScorer())
+        assert "SortMergeJoin" not in best._jdf.queryExecution().executedPlan().toString()
+        assert best.count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
