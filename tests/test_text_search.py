@@ -256,3 +256,10 @@ def test_reranking_leaves_other_chunks_in_place(spark, scratch):
         assert best.count() == 50
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_reranked_chunks_are_stored(spark):
+    from curata.plans.search import run_search
+
+    run = run_search(_corpus(spark), spark.createDataFrame([(1, QUESTION)], "query_id BIGINT, question STRING"))
+    assert "Window" not in run.reranked._jdf.queryExecution().executedPlan().toString()
