@@ -263,3 +263,11 @@ def test_reranked_chunks_are_stored(spark):
 
     run = run_search(_corpus(spark), spark.createDataFrame([(1, QUESTION)], "query_id BIGINT, question STRING"))
     assert "Window" not in run.reranked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_index_tables_are_searched_where_they_were_written(spark, scratch):
+    from curata.plans.search import run_search
+
+    run = run_search(_corpus(spark), spark.createDataFrame([(1, QUESTION)], "query_id BIGINT, question STRING"), out=scratch)
+    for frame, name in ((run.chunks, "chunks"), (run.chunk_vectors, "vectors")):
+        assert all(f"{scratch}/{name}/" in path for path in frame.inputFiles())
