@@ -11,23 +11,31 @@ from curata.session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node can reach, as ``node`` and ``component``.
 
-    ``edges`` has two columns of node ids.  Every node takes the smallest label among its
-    neighbours and then that label's own label, until no label changes; the second step
-    halves the remaining distances.  Labels are written after each pass, so the plan and
-    what a lost executor has to redo stay short.
+    ``edges`` has two columns of node ids.  In each pass, every node is merged into its
+    smallest neighbour, if that is smaller, and the edges are drawn between the merged
+    nodes.  Edges within a merged node go, so that later passes read ever fewer of them.
+    Tables are written after each pass, so the plan and what a lost executor has to redo
+    stay short.
     """
     a, b = edges.columns
-    pairs = edges.select(F.col(a).alias("node"), F.col(b).alias("other")).where("node != other")
-    pairs = materialize(pairs.unionByName(pairs.select(F.col("other").alias("node"), F.col("node").alias("other"))), "edges")
-    labels = pairs.groupBy("node").agg(F.least("node", F.min("other")).alias("component"))
-    labels = materialize(labels.withColumn("moved", F.lit(True)), "labels")
-    while not labels.where("moved").isEmpty():
-        offered = pairs.join(labels.select(F.col("node").alias("other"), "component"), "other")
-        nearest = offered.groupBy("node").agg(F.min("component").alias("offer"))
-        stepped = labels.join(nearest, "node").select(
-            "node", F.col("component").alias("old"), F.least("component", "offer").alias("via")
-        )
-        known = labels.select(F.col("node").alias("via"), "component")
-        moved = stepped.join(known, "via").select("node", "component", (F.col("component") < F.col("old")).alias("moved"))
-        labels = materialize(moved, "labels")
-    return labels.select("node", "component")
+
+    def between(pairs: DataFrame) -> DataFrame:
+        """Each edge once, from its smaller to its larger end."""
+        ends = pairs.select(F.least(*pairs.columns).alias("low"), F.greatest(*pairs.columns).alias("high"))
+        return materialize(ends.where("low != high").distinct(), "edges")
+
+    pairs = between(edges.select(a, b))
+    nodes = pairs.select(F.col("low").alias("node")).union(pairs.select("high")).distinct()
+    labels = materialize(nodes.withColumn("component", F.col("node")), "labels")
+    while not pairs.isEmpty():
+        nearest = pairs.groupBy("high").agg(F.min("low").alias("into"))
+        further = nearest.select(F.col("high").alias("into"), F.col("into").alias("next"))
+        merged = nearest.join(further, "into", "left").select("high", F.coalesce("next", "into").alias("into"))
+        merged = materialize(merged, "merged")
+
+        def moved(table: DataFrame, column: str) -> DataFrame:
+            return table.join(merged.withColumnRenamed("high", column), column, "left").withColumn(column, F.coalesce("into", column)).drop("into")
+
+        labels = materialize(moved(labels, "component").select("node", "component"), "labels")
+        pairs = between(moved(moved(pairs, "low"), "high"))
+    return labels

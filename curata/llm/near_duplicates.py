@@ -178,7 +178,9 @@ def near_duplicates(
     banded = filled.join(nodes.withColumnRenamed("node", "doc_id"), ["doc_id", *prints], "left_semi")
     member = banded.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
     shared = member.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
-    near = member.join(shared, "bucket").where("node != least").select("node", "least").distinct()
+    met = member.join(shared, "bucket").groupBy("node").agg(F.min("least").alias("first"), F.collect_set("least").alias("least"))
+    # A node's buckets meet in one node: in a large group nearly all these links are the same for every member.
+    near = met.select(F.explode(F.array_union("least", F.array("node"))).alias("node"), "first").distinct()
     clusters = connected_components(near).withColumnRenamed("component", "cluster")
 
     signed = filled.select(F.col("doc_id").alias("node"), "signature").dropDuplicates(["node"])

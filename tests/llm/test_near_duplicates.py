@@ -4,6 +4,7 @@ import re
 import pytest
 
 from curata.llm import near_duplicates as nd
+from curata.llm.components import connected_components
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -66,3 +67,36 @@ def test_empty_table_and_null_ids(documents):
     rows = [(None, "a b c"), (3, "a b c"), (3, "a b c"), (2, "A b c")]
     got = sorted((r.doc_id or 0, r.component_id) for r in nd.near_duplicates(documents(rows)).collect())
     assert got == [(0, None), (2, 2), (3, 2), (3, 2)]
+
+
+def test_a_large_group_needs_few_links_per_text(documents, monkeypatch):
+    rng, links = random.Random(8), []
+
+    def counted(edges):
+        links.append(edges.count())
+        return components(edges)
+
+    components = nd.connected_components
+    monkeypatch.setattr(nd, "connected_components", counted)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(400):
+        words = list(base)
+        words[rng.randrange(150)] = f"v{i}"
+        rows.append((i, " ".join(words)))
+    got = nd.near_duplicates(documents(rows), shingle=3, percent=85).collect()
+    assert {r.component_id for r in got} == {0}
+    assert links[0] < 2 * len(rows)
+
+
+def test_components_of_paths_hubs_and_loops(spark):
+    rng = random.Random(2)
+    names = rng.sample(range(1000), 200)
+    edges = list(zip(names[:60], names[1:61], strict=False))  # a path through shuffled ids
+    edges += [(max(names) + 1, x) for x in names[70:100]]  # a hub above its neighbours
+    edges += [(names[150], names[150]), (names[151], names[152]), (names[152], names[151])]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "x long, y long")).collect()}
+    want = {}
+    for part in (names[:61], [max(names) + 1, *names[70:100]], names[151:153]):
+        want |= dict.fromkeys(part, min(part))
+    assert got == want
