@@ -1,16 +1,16 @@
 """A class-based bigram language model that scores whole texts.
 
-The vocabulary is divided into units.  Every word that holds at least ``share`` of the
-training tokens is a unit of its own, so there are at most ``1 / share`` of those however
-large the corpus is; all rarer words fall into a few units by their form (length and last
-character).  Exchange clustering then moves units between classes as long as that raises
-the mutual information of adjacent classes.  A token's probability is
+Exchange clustering gives every word of the training texts the class that makes its
+neighbours' classes likeliest.  A token's probability is
 
-    P(class | previous class) * P(unit | class) * P(word | unit)
+    P(class | previous class) * P(word | class)
 
-with counts of every word over all training documents.  The word counts never meet in
-one place: chunks of texts look them up in buckets of the vocabulary
-(:mod:`curata.llm.ledger`).
+The classes start from a small exchange on the driver over the most frequent words and,
+for all others, their forms (length and last character).  Then the whole vocabulary moves
+in rounds: blocks of texts tell buckets of the vocabulary beside which classes each word
+stands, a bucket moves each of its words to the class that suits it best, and the blocks
+learn the new classes.  No word is left out, and only tables of classes by classes meet
+in one place.
 """
 
 from __future__ import annotations
@@ -20,16 +20,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curata.llm import ledger
 from curata.llm.words import byte_codes, hash_words, pack_keys, text_buffers, unpack_keys
+from curata.session import materialize
 
 FORMS = 16
 END_FORM = FORMS - 1
 END = np.uint64(0xE11D << 40 | END_FORM)
-PIECE_TOKENS = 1 << 20
+PIECE_BYTES = 8 << 20
+BUCKET_BYTES = 16 << 20
+LEAVE = 2.0
+"""How much likelier (natural logarithm) another class must make a word's neighbours than the
+class where it started, so that chance does not scatter words that occur once or twice."""
 
 
 def tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,20 +54,19 @@ def tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(keys, words.first[1:], END), np.insert(words.owners(), words.first[1:], rows)
 
 
-def _pieces(batches, text_at: int = 0):
-    """Tokens of a task's texts, about PIECE_TOKENS at a time and never part of a text."""
+def _pieces(batches):
+    """A task's rows as tables of about PIECE_BYTES."""
     held, size = [], 0
     for batch in batches:
-        step = max(1, batch.num_rows * (4 << 20) // max(batch.nbytes, 1))
+        step = max(1, batch.num_rows * (PIECE_BYTES // 2) // max(batch.nbytes, 1))
         for at in range(0, batch.num_rows, step):
-            keys, _ = tokens(pa.chunked_array([batch.column(text_at).slice(at, step)]))
-            held.append(keys)
-            size += len(keys)
-            if size >= PIECE_TOKENS:
-                yield np.concatenate(held)
+            held.append(batch.slice(at, step))
+            size += held[-1].nbytes
+            if size >= PIECE_BYTES:
+                yield pa.Table.from_batches(held)
                 held, size = [], 0
     if held:
-        yield np.concatenate(held)
+        yield pa.Table.from_batches(held)
 
 
 def frequent_words(texts: DataFrame, share: float) -> np.ndarray:
@@ -73,7 +78,8 @@ def frequent_words(texts: DataFrame, share: float) -> np.ndarray:
     """
 
     def count(batches):
-        for keys in _pieces(batches):
+        for piece in _pieces(batches):
+            keys, _ = tokens(piece["text"])
             words, counts = np.unique(keys, return_counts=True)
             often = counts >= share / 10 * len(keys)
             words = np.append(words[often].view(np.int64), np.int64(0))  # 0: all tokens
@@ -101,8 +107,8 @@ def unit_bigrams(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
 
     def count(batches):
         seen = np.zeros(n * n, np.int64)
-        for keys in _pieces(batches):
-            unit = units_of(keys, frequent)
+        for piece in _pieces(batches):
+            unit = units_of(tokens(piece["text"])[0], frequent)
             before = np.concatenate([[END_FORM], unit[:-1]])
             seen += np.bincount(before * n + unit, minlength=n * n)
         cells = np.flatnonzero(seen)
@@ -160,24 +166,170 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 20) -> np.
 
 
 @dataclass(frozen=True)
-class ClassModel:
-    """log10 of P(unit, class | previous unit), by previous class and unit."""
+class Seeds:
+    """Where the words start: the classes of frequent words and of the forms of all others."""
 
     frequent: np.ndarray
     own: np.ndarray
-    step: np.ndarray
+    joint: np.ndarray
 
     @staticmethod
-    def fit(texts: DataFrame, share: float, classes: int) -> ClassModel:
-        """Fit on all rows of a table whose only column is the text."""
+    def fit(texts: DataFrame, share: float, classes: int) -> Seeds:
+        """Fit on all rows of a table whose only column is ``text``."""
         frequent = frequent_words(texts, share)
         bigrams = unit_bigrams(texts, frequent)
         own = exchange_classes(bigrams, classes)
-        member = np.eye(classes)[own]
-        joint, unit = member.T @ bigrams @ member, bigrams.sum(0) + 0.5
-        plain = (joint.sum(0) + 1) / (joint.sum() + classes)
-        transition = (joint + 50 * plain) / (joint.sum(1, keepdims=True) + 50)
-        return ClassModel(frequent, own, np.log10(transition[:, own] * unit / (unit @ member)[own]))
+        member = np.eye(classes, dtype=np.int64)[own]
+        packed = frequent & np.uint64((1 << 56) - 1)
+        order = np.argsort(packed)
+        own[FORMS:] = own[FORMS:][order]
+        return Seeds(packed[order], own, member.T @ bigrams @ member)
+
+    def classes_of(self, words: np.ndarray) -> np.ndarray:
+        """The first class of each packed word."""
+        return self.own[units_of(words, self.frequent)]
+
+
+def transitions(joint: np.ndarray) -> np.ndarray:
+    """P(class | previous class) from counts of adjacent classes, smoothed by how frequent classes are."""
+    plain = (joint.sum(0) + 1) / (joint.sum() + len(joint))
+    return (joint + 50 * plain) / (joint.sum(1, keepdims=True) + 50)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, their low bytes first, which compresses well."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
+BLOCK = "block long, ids array<long>, training array<boolean>, sizes array<long>, words binary, edges array<long>, tokens binary"
+ASKED = "block long, bucket int, words binary, cells binary, kinds binary, counts binary, joint array<long>"
+ANSWERED = "block long, bucket int, classes binary, counts binary, totals array<long>"
+READ = "doc_id long, training boolean, n_tokens long, n_known long, weight double, classes binary"
+
+
+def token_blocks(documents: DataFrame, deal: ledger.Layout) -> DataFrame:
+    """The texts of ``id``, ``training``, ``text`` as blocks: distinct words, and each token's place among them.
+
+    ``edges`` tells where the words of each bucket start.
+    """
+
+    def split(batches):
+        block = TaskContext.get().partitionId() << 32
+        for piece in _pieces(batches):
+            keys, rows = tokens(piece["text"])
+            words, at = np.unique(keys, return_inverse=True)
+            packed = pa.compress(_pack(at), "zstd", asbytes=True)
+            sizes = np.bincount(rows, minlength=piece.num_rows)
+            row = (block, piece["id"].to_pylist(), piece["training"].to_pylist(), sizes, pack_keys(words), deal.bucket_edges(words), packed)
+            types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+            names = [column.split()[0] for column in BLOCK.split(", ")]
+            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types, strict=True)], names)
+            block += 1
+
+    return documents.mapInArrow(split, BLOCK)
+
+
+def _places(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each token's word among the block's words, and the number of tokens of each text."""
+    sizes = np.array(block["sizes"], np.int64)
+    return _unpack(pa.decompress(block["tokens"], 4 * int(sizes.sum()), "zstd", asbytes=True)), sizes
+
+
+def _adjacent(own: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class follows each other; the first text follows the last one's end."""
+    return np.bincount(np.roll(own, 1).astype(np.int64) * classes + own, minlength=classes * classes)
+
+
+def neighbours(block: dict, own: np.ndarray, classes: int) -> pa.Table:
+    """How often each word of a block stands after and before each class in training texts.
+
+    ``own`` has the classes of the block's words.  There is a row for each bucket, and one
+    for bucket -1 with the counts of adjacent classes.
+    """
+    at, sizes = _places(block)
+    at = at[np.repeat(np.array(block["training"], bool), sizes)]
+    seen = own[at]
+    near = np.concatenate([at * 2 * classes + np.roll(seen, 1), at * 2 * classes + classes + np.roll(seen, -1)])
+    near, counts = np.unique(near, return_counts=True)
+    word, kind = np.divmod(near, 2 * classes)
+    kind, edges = kind.astype(np.min_scalar_type(2 * classes - 1)), np.array(block["edges"])
+    cells = np.bincount(word, minlength=edges[-1])
+    rows = [(-1, None, None, None, None, _adjacent(seen, classes))]
+    cuts = np.searchsorted(word, edges)
+    for bucket in np.flatnonzero(np.diff(edges)):
+        (a, b), (c, d) = edges[bucket : bucket + 2], cuts[bucket : bucket + 2]
+        rows.append((bucket, block["words"][7 * a : 7 * b], _pack(cells[a:b]), kind[c:d].tobytes(), _pack(counts[c:d]), None))
+    types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+    columns = [pa.array(column, t) for column, t in zip(zip(*rows, strict=True), types, strict=True)]
+    names = [column.split()[0] for column in ASKED.split(", ")]
+    return pa.table([pa.array([block["block"]] * len(rows), pa.int64()), *columns], names)
+
+
+def best_classes(seeds: Seeds, joint: np.ndarray, classes: int):
+    """Moves each word of a bucket to the class that makes its neighbours' classes likeliest."""
+    step = np.log(transitions(joint))
+    likely = np.vstack([step - np.log(joint.sum(0) + 1), step.T])  # after a class, before a class
+
+    def choose(table: pa.Table) -> pa.Table:
+        parts = [unpack_keys(x) for x in table["words"].to_pylist()]
+        words, at = np.unique(np.concatenate(parts), return_inverse=True)
+        cells, counts = (np.concatenate([_unpack(x) for x in table[name].to_pylist()]) for name in ("cells", "counts"))
+        kind = np.frombuffer(b"".join(table["kinds"].to_pylist()), np.min_scalar_type(2 * classes - 1))
+        word, first = np.repeat(at, cells), seeds.classes_of(words)
+        own, best = first.copy(), np.full(len(words), -np.inf)
+        for k in range(classes):
+            fit = np.bincount(word, counts * likely[kind, k], len(words)) - LEAVE * (first != k)
+            own[fit > best], best = k, np.maximum(fit, best)
+        total = np.bincount(word, counts * (kind < classes), len(words)).astype(np.int64)
+        totals = np.concatenate([np.bincount(own, total, classes), np.bincount(own, total > 0, classes)]).astype(np.int64)
+        own, edges = own.astype(kind.dtype)[at], np.cumsum([0, *map(len, parts)])
+        cuts = list(zip(edges[:-1], edges[1:], strict=True))
+        return pa.table(
+            {
+                "block": table["block"],
+                "bucket": table["bucket"],
+                "classes": pa.array([own[a:b].tobytes() for a, b in cuts], pa.binary()),
+                "counts": pa.array([_pack(total[at[a:b]]) for a, b in cuts], pa.binary()),
+                "totals": pa.array([totals, *[None] * (len(cuts) - 1)], pa.list_(pa.int64())),
+            }
+        )
+
+    return choose
+
+
+def _sum_arrays(table: DataFrame, column: str, size: int) -> np.ndarray:
+    """The sums of equal places of an array column."""
+    out = np.zeros(size, np.int64)
+    for place, total in table.select(F.posexplode(column).alias("i", "n")).groupBy("i").agg(F.sum("n")).collect():
+        out[place] = total
+    return out
+
+
+def cluster_words(blocks: DataFrame, seeds: Seeds, classes: int, rounds: int) -> DataFrame:
+    """Move all words ``rounds`` times; the last classes and the training counts of each block's words."""
+    code = np.min_scalar_type(2 * classes - 1)
+
+    def start(batches):
+        for batch in batches:
+            for block in batch.to_pylist():
+                yield from neighbours(block, seeds.classes_of(unpack_keys(block["words"])), classes).to_batches()
+
+    def again(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        own = np.frombuffer(b"".join(answers.sort_by("bucket")["classes"].to_pylist()), code)
+        return neighbours(blocks.to_pylist()[0], own.astype(np.int64), classes)
+
+    asked, joint = blocks.mapInArrow(start, ASKED), seeds.joint
+    for turn in range(rounds):
+        if turn:
+            asked = materialize(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(again, ASKED), "neighbours")
+            joint = _sum_arrays(asked.where("bucket = -1"), "joint", classes * classes).reshape(classes, classes)
+        moved = asked.where("bucket >= 0").groupBy("bucket").applyInArrow(best_classes(seeds, joint, classes), ANSWERED)
+        answers = materialize(moved, "word-classes")
+    return answers
 
 
 def score_texts(
@@ -187,6 +339,7 @@ def score_texts(
     text_col: str = "text",
     share: float = 0.002,
     classes: int = 24,
+    rounds: int = 2,
 ) -> DataFrame:
     """Score every text with a model learned from the rows where ``training`` is true.
 
@@ -195,94 +348,68 @@ def score_texts(
     (log10 probabilities of the text, by word counts alone and by the class model) and
     ``perplexity`` per token.
 
+    All training words are clustered, in ``rounds`` over the whole vocabulary; words with
+    at least ``share`` of the tokens only start from a class of their own.
+
     Null and empty texts consist of their end.  A null ``training`` counts as false.
     Rows are scored one by one, so repeated ids give repeated rows.  Without training
     rows, all words are unknown.  Other columns are ignored.
     """
     train = F.coalesce(training, F.lit(False))
-    model = ClassModel.fit(documents.where(train).select(F.col(text_col).alias("text")), share, classes)
-    frequent = np.sort(model.frequent & np.uint64((1 << 56) - 1))  # as packed
-    deal = ledger.layout(documents, text_col)
-
-    def ask(table: pa.Table) -> pa.Table:
-        keys, rows = tokens(table["text"])
-        words, at = np.unique(keys, return_inverse=True)
-        counts = np.bincount(at, table["training"].to_numpy()[rows], minlength=len(words)).astype("<i4")
-        edges = deal.bucket_edges(words)
-        cuts = list(zip(edges[:-1], edges[1:], strict=True))  # empty ones too: every chunk needs all buckets' sums
+    texts = documents.select(F.col(id_col).cast("long").alias("id"), train.alias("training"), F.col(text_col).alias("text"))
+    seeds = Seeds.fit(texts.where("training").select("text"), share, classes)
+    blocks = materialize(token_blocks(texts, ledger.layout(documents, text_col, BUCKET_BYTES)), "token-blocks")
+    answers = cluster_words(blocks, seeds, classes, rounds)
+    code = np.min_scalar_type(2 * classes - 1)
+
+    def read(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        block, answers = blocks.to_pylist()[0], answers.sort_by("bucket")
+        at, sizes = _places(block)
+        own = np.frombuffer(b"".join(answers["classes"].to_pylist()), code)[at]
+        counts = np.concatenate([_unpack(x) for x in answers["counts"].to_pylist()])
+        rows, edges, n = np.repeat(np.arange(len(sizes)), sizes), np.cumsum([0, *sizes]), len(sizes)
         return pa.table(
             {
-                "chunk": pa.array([table["chunk"][0].as_py()] * len(cuts), pa.int32()),
-                "bucket": pa.array(range(len(cuts)), pa.int32()),
-                "words": pa.array([pack_keys(words[a:b]) for a, b in cuts], pa.binary()),
-                "counts": pa.array([counts[a:b].tobytes() for a, b in cuts], pa.binary()),
+                "doc_id": pa.array(block["ids"], pa.int64()),
+                "training": pa.array(block["training"], pa.bool_()),
+                "n_tokens": sizes,
+                "n_known": np.bincount(rows, (counts > 0)[at], n).astype(np.int64),
+                "weight": np.bincount(rows, np.log10(counts + 0.1)[at], n),
+                "classes": pa.array([own[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
             }
         )
 
-    def answer(table: pa.Table) -> pa.Table:
-        cells = [unpack_keys(x) for x in table["words"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, "<i4") for x in table["counts"].to_pylist()])
-        words, at = np.unique(np.concatenate(cells), return_inverse=True)
-        totals = np.bincount(at, counts, minlength=len(words))
-        rare = ~np.isin(words, frequent)
-        form = (words[rare] & np.uint64(FORMS - 1)).astype(np.int64)
-        sums = np.concatenate(
-            [
-                np.bincount(form, totals[rare], minlength=FORMS),
-                np.bincount(form, totals[rare] > 0, minlength=FORMS),
-                [totals.sum(), (totals > 0).sum()],
-            ]
-        )
-        found = totals.astype("<i8")[at]
-        edges = np.cumsum([0, *map(len, cells)])
-        return pa.table(
-            {
-                "chunk": table["chunk"],
-                "bucket": table["bucket"],
-                "counts": pa.array([found[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
-                "sums": pa.array([sums.astype("<i8").tobytes()] * len(cells), pa.binary()),
-            }
-        )
-
-    def apply(table: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, rows = tokens(table["text"])
-        words, at = np.unique(keys, return_inverse=True)
-        answers = answers.sort_by("bucket")
-        counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), "<i8")[at]
-        sums = np.sum([np.frombuffer(x, "<i8") for x in answers["sums"].to_pylist()] or [[0] * (2 * FORMS + 2)], axis=0)
-        mass, kinds, (train_tokens, vocabulary) = sums[:FORMS], sums[FORMS:-2], sums[-2:]
-        unigram = np.log10((counts + 0.1) / (train_tokens + 0.1 * (vocabulary + 1)))
-        unit = units_of(keys, model.frequent)
-        form = np.minimum(unit, FORMS - 1)
-        rare = np.log10((counts + 0.1) / (mass + 0.1 * (kinds + 1))[form])
-        before = model.own[np.concatenate([[END_FORM], unit[:-1]])]
-        scored = model.step[before, unit] + np.where(unit < FORMS, rare, 0)
-        n = table.num_rows
-        size, score = np.bincount(rows, minlength=n), np.bincount(rows, scored, minlength=n)
-        return pa.table(
-            {
-                "doc_id": table["id"],
-                "training": table["training"],
-                "n_tokens": size,
-                "n_known": np.bincount(rows, counts > 0, minlength=n).astype(np.int64),
-                "train_tokens": np.full(n, train_tokens),
-                "unigram_score": np.bincount(rows, unigram, minlength=n),
-                "score": score,
-                "perplexity": 10 ** np.minimum(-score / np.maximum(size, 1), 300),
-            }
-        )
-
-    return ledger.consult(
-        documents,
-        id_col,
-        text_col,
-        deal,
-        ask,
-        "chunk int, bucket int, words binary, counts binary",
-        answer,
-        "chunk int, bucket int, counts binary, sums binary",
-        apply,
+    def count(batches):
+        for batch in batches:
+            own = np.frombuffer(b"".join(batch["classes"].to_pylist()), code)
+            yield pa.RecordBatch.from_arrays([pa.array([_adjacent(own, classes)], pa.list_(pa.int64()))], ["joint"])
+
+    found = materialize(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read, READ), "text-classes")
+    adjacent = found.where("training").select("classes").mapInArrow(count, "joint array<long>")
+    step = np.log10(transitions(_sum_arrays(adjacent, "joint", classes * classes).reshape(classes, classes)))
+    mass, kinds = _sum_arrays(answers, "totals", 2 * classes).reshape(2, classes)
+    train_tokens = int(mass.sum())
+    every, within = np.log10(train_tokens + 0.1 * (kinds.sum() + 1)), np.log10(mass + 0.1 * (kinds + 1))
+
+    def score(batches):
+        for batch in batches:
+            sizes, weight = batch["n_tokens"].to_numpy(), batch["weight"].to_numpy()
+            own = np.frombuffer(b"".join(batch["classes"].to_pylist()), code)
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            scored = weight + np.bincount(rows, step[np.roll(own, 1), own] - within[own], len(sizes))
+            columns = {name: batch[name] for name in ("doc_id", "training", "n_tokens", "n_known")}
+            yield pa.RecordBatch.from_pydict(
+                columns
+                | {
+                    "train_tokens": np.full(len(sizes), train_tokens),
+                    "unigram_score": weight - sizes * every,
+                    "score": scored,
+                    "perplexity": 10 ** np.minimum(-scored / sizes, 300),
+                }
+            )
+
+    return found.mapInArrow(
+        score,
         "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, "
         "unigram_score double, score double, perplexity double",
-        {"training": train},
     )

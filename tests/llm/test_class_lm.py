@@ -44,6 +44,19 @@ def test_word_order_helps_on_held_out_texts(documents):
     assert all(r.score > 0.8 * r.unigram_score for r in got)  # log10: about a third of the choices are left
 
 
+def test_rare_words_get_classes_of_their_own(documents):
+    rng = random.Random(6)  # a's follow "the" and b's "of": two frequent words and 1000 rare ones of one form
+
+    def word(kind):
+        return kind * 4 if rng.random() < 0.5 else f"{kind}{rng.randrange(500):03}"
+
+    texts = [" ".join(f"the {word('a')} of {word('b')}" for _ in range(15)) for _ in range(500)]
+    got = score_texts(documents(list(enumerate(texts))), F.col("doc_id") % 10 != 0, classes=8).where("not training").collect()
+    rare = {i: len(re.findall(r"\d+", text)) for i, text in enumerate(texts)}
+    lost = [-r.score - 30 * math.log10(2) - rare[r.doc_id] * math.log10(500) for r in got]
+    assert sum(lost) / len(lost) < 4  # log10, beyond what nobody can know; with one class for all rare words it is 11
+
+
 def test_classes_group_words_that_occur_alike():
     bigrams = np.zeros((12, 12), np.int64)
     for u in range(12):
