@@ -9,8 +9,8 @@ Both tokenizers start a new token at every space between two characters, so that
 common end lies there and a word's groups and links are the same wherever it stands.
 They are worked out once per word and task (:mod:`curata.llm.word_memo`).
 
-The corpus is read twice: once to count links, once to look the counts up.  Nothing of
-the size of the texts is stored in between.
+Every text is aligned once and stored with its links.  These are read twice: once to
+count them, once to look the counts up.
 """
 
 from __future__ import annotations
@@ -29,10 +29,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.llm.word_memo import WordMemo, load_tokenizer
+from curata.llm.words import text_buffers
 from curata.session import materialize, spread
 
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SIZES = struct.Struct("4q")
+SIZE_NAMES = ["n_a", "n_b", "n_groups", "n_links"]
 LINKS_AT_ONCE = 8_000_000
 """How many different links a task looks up at a time; further ones take another pass."""
 
@@ -113,29 +115,66 @@ def _byte_level_codes() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + n): b for n, b in enumerate(others)}
 
 
-def count_links(texts: DataFrame, paths: tuple[str, str]) -> DataFrame:
+def align_texts(texts: DataFrame, paths: tuple[str, str]) -> DataFrame:
+    """Sizes, groups and packed links of each text of ``id``, ``text``."""
+
+    def work(batches):
+        memo = aligned_words(*paths)
+        for batch in batches:
+            first, rows, size = 0, [], 0
+            for found in memo.of_texts(text.as_py() for text in batch.column("text")):
+                if None in found:
+                    found = []
+                sizes = np.frombuffer(b"".join([s for s, _, _ in found]), np.int64).reshape(-1, 4).sum(0)
+                rows.append((*sizes.tolist(), ";".join([g for _, g, _ in found]), b"".join([x for _, _, x in found])))
+                size += len(rows[-1][-1]) + len(rows[-1][-2])
+                if size > 8 << 20 or first + len(rows) == batch.num_rows:
+                    columns = [pa.array(column) for column in zip(*rows, strict=True)]
+                    yield pa.RecordBatch.from_arrays([batch["id"].slice(first, len(rows)), *columns], ["id", *SIZE_NAMES, "groups", "links"])
+                    first, rows, size = first + len(rows), [], 0
+
+    sizes = ", ".join(f"{name} long" for name in SIZE_NAMES)
+    return texts.mapInArrow(work, f"id long, {sizes}, groups string, links binary")
+
+
+def _links(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All links of a column of packed ones, and the row of each."""
+    data, offsets = text_buffers(column)
+    return data[offsets[0] : offsets[-1]].view(np.uint32), np.repeat(np.arange(len(column)), np.diff(offsets) // 4)
+
+
+def _slices(batches, links: int = 500_000):
+    """Batches of about so many links, for a worker that has no more words to align."""
+    aligned_words.cache_clear()
+    for batch in batches:
+        step = max(1, batch.num_rows * links * 4 // max(batch["links"].nbytes, 1))
+        for at in range(0, batch.num_rows, step):
+            yield batch.slice(at, step)
+
+
+def count_links(aligned: DataFrame) -> DataFrame:
     """In how many documents each link occurs, and whether no other of its first token's
     links occurs in more: ``link``, ``n``, ``best``."""
 
     def count(batches):
-        memo, held, size = aligned_words(*paths), [], 0
+        held, size = [], 0
 
         def tally():
             links, n = np.unique(np.concatenate(held), return_counts=True)
             return pa.RecordBatch.from_pydict({"link": links.astype(np.int64), "n": n.astype(np.int64)})
 
-        for batch in batches:
-            for found in memo.of_texts(text.as_py() for text in batch.column(1)):
-                if found and None not in found:
-                    held.append(np.unique(np.frombuffer(b"".join({links for _, _, links in found}), np.uint32)))
-                    size += len(held[-1])
-                if size > 4_000_000:
-                    yield tally()
-                    held, size = [], 0
+        for batch in _slices(batches):
+            links, rows = _links(batch["links"])
+            each = np.sort(rows.astype(np.uint64) << np.uint64(32) | links)
+            held.append(each[np.diff(each, prepend=~each[:1]) != 0].astype(np.uint32))  # once per text
+            size += len(held[-1])
+            if size > 4_000_000:
+                yield tally()
+                held, size = [], 0
         if held:
             yield tally()
 
-    counts = texts.mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    counts = aligned.select("links").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
     highest = F.max("n").over(Window.partitionBy(F.shiftright("link", 15)))
     return counts.withColumn("best", F.col("n") == highest)
 
@@ -160,56 +199,35 @@ def align_tokenizers(
     repeated ids are documents of their own.  An empty table gives no rows; other columns
     play no part.
     """
-    paths = (path_a, path_b)
     texts = spread(documents).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    counts = materialize(count_links(texts, paths), "link-counts")
+    aligned = materialize(align_texts(texts, (path_a, path_b)), "aligned")
+    counts = materialize(count_links(aligned), "link-counts")
     parts = max(1, -(-counts.count() // links_at_once))
-    names = ["n_a", "n_b", "n_groups", "n_links"]
-    schema = "id long, text string, n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long"
-    zeros = [F.lit(0).cast("long").alias(n) for n in (*names, "n_best", "count_sum")]
-    rows = texts.select("id", "text", *zeros[:4], F.lit("").alias("groups"), *zeros[4:])
+    zero = F.lit(0).cast("long")
+    rows = aligned.withColumns({"n_best": zero, "count_sum": zero})
     for part in range(parts):  # one pass, unless there are more links than a task may hold
         table = counts.where(F.pmod(F.col("link"), F.lit(parts)) == part).toArrow().sort_by("link")
         link, best, n = (np.append(table[name].to_numpy().astype(np.int64), last) for name, last in (("link", 2**32 - 1), ("best", 0), ("n", 0)))
-        shared = documents.sparkSession.sparkContext.broadcast((link.astype(np.uint32), np.stack([best, n], 1)))
-        rows = rows.mapInArrow(_scorer(paths, shared, part == parts - 1), schema)
+        shared = documents.sparkSession.sparkContext.broadcast((link.astype(np.uint32), best, n))
+        rows = rows.mapInArrow(_scorer(shared), rows.schema)
         if part < parts - 1:
-            rows = materialize(rows, "aligned")
-    return rows.select(F.col("id").alias(id_col), *names, "groups", "n_best", "count_sum")
+            rows = materialize(rows, "scored")
+    return rows.select(F.col("id").alias(id_col), *SIZE_NAMES, "groups", "n_best", "count_sum")
 
 
-def _scorer(paths: tuple[str, str], shared, last: bool):
-    """Adds the counts of the shared links to each row; drops the texts in the last pass."""
+def _scorer(shared):
+    """Adds the counts of the shared links to each row."""
 
     def score(batches):
-        known, values = shared.value  # ends with a link that no text has
-
-        def words(new: list[str]):
-            entries = memo.of_words(new)
-            links = np.frombuffer(b"".join(e[2] for e in entries if e), np.uint32)
-            at = np.minimum(np.searchsorted(known, links), len(known) - 1)
-            sums = np.cumsum(np.where((known[at] == links)[:, None], values[at], 0), 0)
-            ends = np.cumsum([len(e[2]) // 4 if e else 0 for e in entries])
-            totals = np.diff(np.vstack([np.zeros((1, 2), np.int64), sums])[ends], axis=0, prepend=0)
-            return [e and (e[0] + total.tobytes(), e[1]) for e, total in zip(entries, totals, strict=True)]
-
-        memo, scored = aligned_words(*paths), WordMemo(words)
-        for batch in batches:
-            first, rows, size = 0, [], 0
-            for found in scored.of_texts(text.as_py() for text in batch.column("text")):
-                if None in found:
-                    found = []
-                sums = np.frombuffer(b"".join(s for s, _ in found), np.int64).reshape(-1, 6).sum(0)
-                rows.append((*sums.tolist(), ";".join(g for _, g in found)))
-                size += len(rows[-1][-1])
-                if size > 16 << 20 or first + len(rows) == batch.num_rows:
-                    yield extend(batch.slice(first, len(rows)), rows)
-                    first, rows, size = first + len(rows), [], 0
-
-    def extend(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
-        *sizes, best, total, groups = (pa.array(column) for column in zip(*rows, strict=True))
-        text = pa.nulls(len(rows), pa.string()) if last else batch["text"]
-        sums = [pc.add(batch["n_best"], best), pc.add(batch["count_sum"], total)]
-        return pa.RecordBatch.from_arrays([batch["id"], text, *sizes, groups, *sums], batch.schema.names)
+        known, best, n = shared.value  # ends with a link that no text has
+        for batch in _slices(batches):
+            links, rows = _links(batch["links"])
+            links, where = np.unique(links, return_inverse=True)
+            at = np.searchsorted(known, links)
+            at[known[at] != links] = len(known) - 1
+            for name, values in (("n_best", best), ("count_sum", n)):
+                sums = np.bincount(rows, values[at][where], batch.num_rows).astype(np.int64)
+                batch = batch.set_column(batch.schema.get_field_index(name), name, pc.add(batch[name], sums))
+            yield batch
 
     return score

@@ -13,9 +13,17 @@ import re
 from collections.abc import Callable, Collection, Iterable, Iterator
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+RARE_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 SLICE_CHARS = 1 << 20
 
 
+def split_words(text: str) -> list[str]:
+    """Split at ``BETWEEN_WORDS``; a plain split, which is faster, does where no space touches another."""
+    words = text.split(" ")
+    plain = all(words) and "\n " not in text and " \n" not in text and not any(c in text for c in RARE_SPACES)
+    return words if plain else BETWEEN_WORDS.split(text)
+
+
 def word_lists(text: str | None, slice_chars: int = SLICE_CHARS) -> Iterator[list[str]]:
     """The words of a text between single spaces, about ``slice_chars`` characters at a time.
 
@@ -26,7 +34,7 @@ def word_lists(text: str | None, slice_chars: int = SLICE_CHARS) -> Iterator[lis
     while text and at < len(text):
         cut = BETWEEN_WORDS.search(text, at + slice_chars)
         stop = cut.start() if cut else len(text)
-        yield BETWEEN_WORDS.split(text[at:stop])
+        yield split_words(text[at:stop])
         at = stop + 1
 
 
@@ -68,21 +76,21 @@ class WordMemo:
         fill()
         yield from done
 
-    def of_words(self, words: Collection[str]) -> list:
-        """The result of each word."""
-        missing = [w for w in dict.fromkeys(words) if w not in self.newer]
+    def learn(self, words: set[str]) -> None:
+        """Have the results of all these words in the newer generation."""
+        missing = words.difference(self.newer)
         if missing and len(self.newer) + len(missing) > self.limit:
             self.newer, self.older = {}, self.newer
-            missing = list(dict.fromkeys(words))
-        self.newer |= {w: self.older[w] for w in missing if w in self.older}
-        new = [w for w in missing if w not in self.older]
+            missing = words
+        new = missing.difference(self.older)
+        self.newer.update((w, self.older[w]) for w in missing - new)
         if new:
+            new = list(new)
             self.newer.update(zip(new, self.compute(new), strict=True))
-        return list(map(self.newer.__getitem__, words))
 
     def of_lists(self, lists: list[list[str]]) -> list[list]:
         """The results of the words of each list."""
-        self.of_words(set().union(*lists))
+        self.learn(set().union(*lists))
         return [list(map(self.newer.__getitem__, words)) for words in lists]
 
 

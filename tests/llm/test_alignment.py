@@ -5,7 +5,7 @@ from itertools import accumulate
 import pytest
 
 from curata.llm.alignment import align_tokenizers
-from curata.llm.word_memo import BETWEEN_WORDS, WordMemo, word_lists
+from curata.llm.word_memo import BETWEEN_WORDS, WordMemo, split_words, word_lists
 
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
 
@@ -95,3 +95,21 @@ def test_words_join_to_the_text_and_a_full_memo_starts_again():
     memo = WordMemo(lambda words: [w.upper() for w in words], limit=2)
     assert list(memo.of_texts(["a b a", None, "c d e a"], batch_words=2)) == [["A", "B", "A"], [], ["C", "D", "E", "A"]]
     assert BETWEEN_WORDS.split("a b") == ["a", "b"]
+
+
+@pytest.mark.parametrize("text", ["a b\nc d", "a  b", " a b", "a b ", "a \nb c", "a\n b c", "a\u3000 b c", "a \x1fb c", "a\tb c", "é b", " "])
+def test_words_split_only_between_two_other_characters(text):
+    assert split_words(text) == BETWEEN_WORDS.split(text)
+
+
+def test_texts_are_aligned_only_once(documents, paths, spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = documents(list(enumerate(TEXTS))).select("doc_id", "text")
+    assert align_tokenizers(table.mapInArrow(seen, table.schema), *paths).count() == len(TEXTS)
+    assert read.value == len(TEXTS)
